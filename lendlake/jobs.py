@@ -10,7 +10,11 @@ shared checkpoint folder and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendlake.functions import format_percent as percent_text
+from lendlake.params import FundingParams, scenario_by_name, scenarios_from_table
+from lendlake.plans import candidates as cand
 from lendlake.plans import features as feat
 from lendlake.sources import tables
 from lendlake.sources.store import default_store
@@ -108,3 +112,78 @@ def purpose_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def default_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows per default label."""
     return feat.default_distribution(loan_features(spark, folder))
+
+
+# -- candidates ---------------------------------------------------------------
+
+
+def base_params(spark: SparkSession, folder: str) -> FundingParams:
+    """The ``base`` funding scenario of the folder's scenario table."""
+    return scenario_by_name(tables.funding_scenarios(spark, folder), "base")
+
+
+def join_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows joined to their default probabilities."""
+    return cand.join_scores(loan_features(spark, folder), tables.loan_scores(spark, folder))
+
+
+def eligible_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined loans with an amount and a default probability."""
+    return cand.eligible_candidates(join_scores(spark, folder))
+
+
+def msme_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each loan belongs to the MSME segment (default purposes)."""
+    return cand.msme_flags(loan_features(spark, folder), FundingParams().msme_purposes)
+
+
+def adjusted_pd(spark: SparkSession, folder: str) -> DataFrame:
+    """Default probability after the MSME guarantee (default rules)."""
+    return cand.adjusted_pds(join_scores(spark, folder), FundingParams())
+
+
+def risk_adjusted_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected interest discounted by the adjusted default probability (default rules)."""
+    return cand.risk_adjusted_profits(join_scores(spark, folder), FundingParams())
+
+
+def sample_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The MD5 sampling key of every scored loan id."""
+    return cand.sample_keys(tables.loan_scores(spark, folder))
+
+
+def hash_sample_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The base scenario's repeatable hash sample of candidates."""
+    return cand.hash_sample(eligible_candidates(spark, folder), base_params(spark, folder).candidate_limit)
+
+
+def feasibility_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The first candidates by id, used by the MSME feasibility check."""
+    return cand.feasibility_batch(eligible_candidates(spark, folder))
+
+
+def msme_feasibility_check(spark: SparkSession, folder: str) -> DataFrame:
+    """MSME supply of the feasibility batch, with a lowered quota on a shortfall."""
+    return cand.msme_feasibility(feasibility_batch(spark, folder), base_params(spark, folder))
+
+
+def msme_supply(spark: SparkSession, folder: str) -> DataFrame:
+    """MSME capital among the base candidates against the quota's need."""
+    return cand.msme_supply(hash_sample_candidates(spark, folder), base_params(spark, folder))
+
+
+def relaxed_quota(spark: SparkSession, folder: str) -> DataFrame:
+    """For every funding scenario, the quota its candidates can supply."""
+    scenarios = scenarios_from_table(tables.funding_scenarios(spark, folder))
+    return cand.relaxed_quota(eligible_candidates(spark, folder), scenarios)
+
+
+def format_rupees(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected interest and instalment of every raw row as Indian-grouped rupee text."""
+    return feat.rupee_columns(tables.loan_records(spark, folder))
+
+
+def format_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Every score's default probability as percentage text."""
+    scores = tables.loan_scores(spark, folder)
+    return scores.select("loan_id", percent_text(F.col("prob_default"), 2).alias("pd_pct"))

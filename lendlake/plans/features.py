@@ -210,3 +210,21 @@ def default_distribution(features: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_loans"))
         .orderBy("is_default")
     )
+
+
+def rupee_columns(raw: DataFrame) -> DataFrame:
+    """Per raw row: expected interest (exact, from the texts) and instalment as rupee text.
+
+    The interest is computed in decimal from the raw texts, so the rupee
+    digits carry no binary rounding; it is truncated toward zero. The
+    instalment is rounded half up to two decimals.
+    """
+    from lendlake.functions import format_rupees, to_decimal
+
+    months = F.regexp_extract("term", "([0-9]+)", 1).try_cast("decimal(6,0)")
+    exact_interest = to_decimal("installment", 18, 6) * months - to_decimal("loan_amnt", 18, 6)
+    return raw.select(
+        "row_seq",
+        format_rupees(exact_interest, 0).alias("interest_inr"),
+        format_rupees(to_number("installment"), 2).alias("installment_inr"),
+    )
