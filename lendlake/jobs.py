@@ -16,6 +16,7 @@ from lendlake.functions import format_percent as percent_text
 from lendlake.params import FundingParams, scenario_by_name, scenarios_from_table
 from lendlake.plans import candidates as cand
 from lendlake.plans import features as feat
+from lendlake.plans import risk_model as rm
 from lendlake.sources import tables
 from lendlake.sources.store import default_store
 
@@ -187,3 +188,76 @@ def format_percent(spark: SparkSession, folder: str) -> DataFrame:
     """Every score's default probability as percentage text."""
     scores = tables.loan_scores(spark, folder)
     return scores.select("loan_id", percent_text(F.col("prob_default"), 2).alias("pd_pct"))
+
+
+# -- risk model -----------------------------------------------------------------
+def model_input_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Label, numeric predictors and purpose of every feature row."""
+    return rm.model_input_matrix(loan_features(spark, folder))
+
+
+def one_hot_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Purpose indicator map of every feature row (first category dropped)."""
+    features = loan_features(spark, folder)
+    return rm.one_hot_purpose(features, rm.purpose_categories(features))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded 80/20 split of the feature rows that keeps the default ratio."""
+    return rm.stratified_split(loan_features(spark, folder))
+
+
+def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Five seeded folds of the feature rows that keep the default ratio."""
+    return rm.stratified_folds(loan_features(spark, folder))
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and NULL count of every numeric predictor."""
+    return rm.exact_medians(loan_features(spark, folder), rm.NUMERIC_PREDICTORS)
+
+
+def approx_median_impute(spark: SparkSession, folder: str) -> DataFrame:
+    """Median of every numeric predictor within a bounded rank error."""
+    return rm.approx_medians(loan_features(spark, folder), rm.NUMERIC_PREDICTORS)
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population deviation of every predictor after imputation."""
+    features = loan_features(spark, folder)
+    design_df, design = rm.design_table(features, rm.purpose_categories(features))
+    prep = rm.fit_preparation(design_df, design)
+    rows = [(n, prep.stats[c][0], prep.stats[c][1]) for c, n in zip(prep.kept, prep.names_of(prep.kept))]
+    return spark.createDataFrame(rows, "column_name string, mean double, scale double")
+
+
+def fit_pd_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the default model fitted on all feature rows."""
+    return rm.fit_pd_model(loan_features(spark, folder))
+
+
+def predict_pd(spark: SparkSession, folder: str) -> DataFrame:
+    """Default probability of every feature row from the all-rows model."""
+    return rm.predict_pd(loan_features(spark, folder))
+
+
+def holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC area of the stored scores against the default labels."""
+    return rm.holdout_auc(loan_features(spark, folder), tables.loan_scores(spark, folder))
+
+
+def binned_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC area of the stored scores from score histograms."""
+    return rm.scores_binned_auc(loan_features(spark, folder), tables.loan_scores(spark, folder))
+
+
+def train_pd_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on a stratified 80% split and report the exact held-out ROC area."""
+    return rm.train_pd_model(loan_features(spark, folder))
+
+
+def score_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold out-of-fold default probabilities; replaces the loan_predictions table."""
+    store = default_store(spark, folder)
+    store.replace("loan_predictions", rm.out_of_fold_scores(loan_features(spark, folder)))
+    return store.read("loan_predictions")
