@@ -16,7 +16,9 @@ from lendlake.functions import format_percent as percent_text
 from lendlake.params import FundingParams, scenario_by_name, scenarios_from_table
 from lendlake.plans import candidates as cand
 from lendlake.plans import features as feat
+from lendlake.plans import optimizer as opt
 from lendlake.plans import risk_model as rm
+from lendlake.plans import selection as sel
 from lendlake.sources import tables
 from lendlake.sources.store import default_store
 
@@ -261,3 +263,64 @@ def score_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     store = default_store(spark, folder)
     store.replace("loan_predictions", rm.out_of_fold_scores(loan_features(spark, folder)))
     return store.read("loan_predictions")
+
+
+# -- selection ------------------------------------------------------------------
+def base_candidates(spark: SparkSession, folder: str, params: FundingParams | None = None) -> DataFrame:
+    params = params or base_params(spark, folder)
+    return cand.hash_sample(eligible_candidates(spark, folder), params.candidate_limit)
+
+
+def select_at_fixed_prices(spark: SparkSession, folder: str, mu: float = 1.0, nu: float = 0.0) -> DataFrame:
+    """Approve the best valid prefix of the base candidates ranked at fixed constraint prices."""
+    params = base_params(spark, folder)
+    return opt.select_at_fixed_prices(opt.model_terms(base_candidates(spark, folder, params), params), params, mu, nu)
+
+
+def selection_upper_bound(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous-relaxation bound on the base scenario's funding profit."""
+    params = base_params(spark, folder)
+    ne, ub = opt.upper_bound(base_candidates(spark, folder, params), params)
+    return spark.createDataFrame([(int(ne), float(ub))], "n_eligible bigint, upper_bound double")
+
+
+def select_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Select the base scenario's loans and report profit, bound and gap."""
+    params = base_params(spark, folder)
+    _, s = opt.select_loans(base_candidates(spark, folder, params), params)
+    return spark.createDataFrame(
+        [(s.status, s.n_approved, s.objective, s.upper_bound, s.gap)],
+        "status string, n_approved bigint, objective double, upper_bound double, gap double",
+    )
+
+
+def select_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Select the base scenario's loans and store one decision per candidate."""
+    params = base_params(spark, folder)
+    cands = base_candidates(spark, folder, params).persist()
+    decisions, s = opt.select_loans(cands, params)
+    decisions = decisions.persist()
+    stored, outcome = sel.store_decisions(decisions, params, default_store(spark, folder))
+    print(sel.selection_report(decisions, params, s) + f"; table {outcome.status}")
+    return stored
+
+
+def scenario_sweep_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the selection once per funding scenario and report the outcomes side by side."""
+    from lendlake.plans.reports import selection_summary
+
+    eligible = eligible_candidates(spark, folder).persist()
+    rows = []
+    for p in scenarios_from_table(tables.funding_scenarios(spark, folder)):
+        cands = cand.hash_sample(eligible, p.candidate_limit).persist()
+        decisions, s = opt.select_loans(cands, p)
+        summ = selection_summary(decisions, p).collect()[0]
+        rows.append((p.scenario_id, s.n_candidates, summ["n_approved"], summ["capital"], summ["profit"],
+                     summ["weighted_pd"], summ["msme_share"], s.upper_bound))
+        cands.unpersist()
+    eligible.unpersist()
+    return spark.createDataFrame(
+        rows,
+        "scenario_id bigint, n_candidates bigint, n_approved bigint, capital double, profit double, "
+        "weighted_pd double, msme_share double, upper_bound double",
+    )

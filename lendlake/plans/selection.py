@@ -47,3 +47,17 @@ def store_decisions(results: DataFrame, params: FundingParams, store: TableStore
     version = store.replace(DECISIONS_TABLE, results.select(*RESULT_COLUMNS))
     outcome = StoreOutcome("stored", float(check["profit"]), float(check["capital"]), version)
     return store.read(DECISIONS_TABLE, version), outcome
+
+
+def selection_report(decisions: DataFrame, params: FundingParams, selection) -> str:
+    """The console summary of a selection, as printed after each run."""
+    from lendlake.plans.reports import selection_summary
+
+    s = selection_summary(decisions, params).collect()[0]
+    share = "n/a" if s["msme_share"] is None else f"{100 * s['msme_share']:.2f}%"
+    return (
+        f"status {selection.status}; evaluated {s['n_evaluated']:,}; approved {s['n_approved']:,}; "
+        f"capital {s['capital']:,.2f} of {s['capital_limit']:,.2f}; profit {s['profit']:,.2f} "
+        f"(bound {selection.upper_bound:,.2f}, gap {100 * selection.gap:.4f}%); "
+        f"weighted PD {100 * s['weighted_pd']:.2f}%; MSME share {share}"
+    )
