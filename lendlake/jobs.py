@@ -19,7 +19,9 @@ from lendlake.plans import features as feat
 from lendlake.plans import optimizer as opt
 from lendlake.plans import risk_model as rm
 from lendlake.plans import selection as sel
+from lendlake.sources import ingest as ing
 from lendlake.sources import tables
+from lendlake.streaming import feature_stream, ingest_stream
 from lendlake.sources.store import default_store
 
 
@@ -324,3 +326,101 @@ def scenario_sweep_selection(spark: SparkSession, folder: str) -> DataFrame:
         "scenario_id bigint, n_candidates bigint, n_approved bigint, capital double, profit double, "
         "weighted_pd double, msme_share double, upper_bound double",
     )
+
+
+# -- loading and streams ---------------------------------------------------------
+def _run_dir(spark: SparkSession, folder: str, name: str) -> str:
+    import time
+    import uuid
+
+    store = default_store(spark, folder)
+    return f"{store.root}/runs/{name}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def ingest_loan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every CSV extract into a new version of the raw loan table."""
+    store = default_store(spark, folder)
+    ing.load_extracts(spark, tables.loan_csv_files(spark, folder), store, resume=False)
+    return ing.loaded_records(store)
+
+
+def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Continue the newest raw-table load, loading only the units it is missing."""
+    store = default_store(spark, folder)
+    ing.load_extracts(spark, tables.loan_csv_files(spark, folder), store, resume=True)
+    return ing.loaded_records(store)
+
+
+def incremental_feature_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Append newly arrived extracts to the raw table and upsert their loans into loan_features.
+
+    Extract records come after every loaded raw row in source order, so a
+    loan id that is already known keeps its features; only new ids are
+    added. Re-running on the same files changes nothing.
+    """
+    store = default_store(spark, folder)
+    raw = tables.loan_records(spark, folder)
+    base = (raw.agg(F.max("row_seq")).collect()[0][0] or 0) + 1
+    ing.load_extracts(spark, tables.loan_csv_files(spark, folder), store, table="loan_extracts",
+                      resume=store.exists("loan_extracts"), row_seq_base=int(base))
+    current = store.read("loan_features") if store.exists("loan_features") else feat.build_loan_features(raw)
+    extracts = store.read("loan_extracts")
+    added = feat.build_loan_features(extracts).join(current.select("loan_id"), "loan_id", "left_anti")
+    store.replace("loan_features", current.select(*feat.FEATURE_COLUMNS).unionByName(added))
+    return store.read("loan_features")
+
+
+def stream_ingest_loan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the CSV extracts into the raw table with exactly-once output."""
+    run = _run_dir(spark, folder, "extract_stream")
+    schema = tables.loan_csv_files(spark, folder).schema
+    q = ingest_stream.start_extract_stream(spark, tables.stream_source(folder, tables.LOAN_CSV_FILES), schema,
+                                           f"{run}/raw", f"{run}/checkpoint")
+    q.awaitTermination()
+    return ingest_stream.streamed_records(spark, f"{run}/raw")
+
+
+def _first_row_stream(spark: SparkSession, folder: str) -> str:
+    run = _run_dir(spark, folder, "feature_stream")
+    schema = tables.loan_records(spark, folder).schema
+    q = feature_stream.start_first_row_stream(spark, tables.stream_source(folder, tables.LOAN_RECORDS), schema,
+                                              f"{run}/first_rows", f"{run}/checkpoint")
+    q.awaitTermination()
+    return f"{run}/first_rows"
+
+
+def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep loan_features current while raw rows arrive as a stream."""
+    return feature_stream.current_features(spark, _first_row_stream(spark, folder))
+
+
+def stream_purpose_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per purpose, from the streamed first row of every id."""
+    return feat.purpose_distribution(feature_stream.current_features(spark, _first_row_stream(spark, folder)))
+
+
+def stream_default_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per default label, from the streamed first row of every id."""
+    return feat.default_distribution(feature_stream.current_features(spark, _first_row_stream(spark, folder)))
+
+
+# -- whole runs -----------------------------------------------------------------
+def executive_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's figures from the newest stored decisions (selecting first if none)."""
+    from lendlake.plans import end_to_end
+
+    params = base_params(spark, folder)
+    store = default_store(spark, folder)
+    if not store.exists(sel.DECISIONS_TABLE):
+        select_portfolio(spark, folder)
+    return end_to_end.dashboard_figures(store.read(sel.DECISIONS_TABLE), params)
+
+
+def end_to_end_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracts through loading, features, out-of-fold scores and selection, in one job."""
+    from lendlake.plans import end_to_end
+
+    return end_to_end.end_to_end_decisions(
+        spark, tables.loan_records(spark, folder), tables.loan_csv_files(spark, folder),
+        base_params(spark, folder), default_store(spark, folder),
+    )

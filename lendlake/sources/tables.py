@@ -19,6 +19,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(folder: str, name: str) -> str:
+    """A path for Structured Streaming's file source that matches the table.
+
+    The file source needs a directory or a glob; the glob matches the table
+    whether it is stored as one Parquet file or as a folder of them.
+    """
+    return f"{table_path(folder, name)}*"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
