@@ -14,8 +14,9 @@ bounds the best profit from above (weak duality; its minimum over
 lam, mu, nu >= 0 is the optimum of the continuous relaxation). The job
 
 1. minimises that bound over the three prices with a batched pattern search:
-   every pass evaluates a 5 x 5 x 5 grid of price points in one distributed
-   aggregation (each task reduces its rows to 125 sums with NumPy);
+   every pass evaluates a 7 x 7 x 7 grid of price points in one distributed
+   aggregation (each task reduces its rows to 343 sums with NumPy), moving
+   to the best point and shrinking the grid when the centre is best;
 2. ranks the loans by score at the best prices (and a few nearby prices) and
    keeps the most profitable prefix that satisfies all three constraints in
    exact decimals (distributed running totals; every prefix is checked,
@@ -47,7 +48,8 @@ _PD_DEC = "decimal(20,18)"
 _AMT_DEC = "decimal(24,6)"
 _PROFIT_DEC = "decimal(30,8)"
 REFINE_ITEMS = 16
-_GRID = np.array([-2.0, -1.0, 0.0, 1.0, 2.0])
+_GRID = np.array([-3.0, -2.0, -1.0, 0.0, 1.0, 2.0, 3.0])
+_SHRINK = 3.0
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,8 @@ def minimise_bound(eligible: DataFrame, params: FundingParams, scale: tuple[floa
     step = np.array(scale, dtype=float)
     offsets = np.array([[i, j, k] for i in _GRID for j in _GRID for k in _GRID])
     best = None
-    for _ in range(max_passes):
+    passes = 0
+    for passes in range(1, max_passes + 1):
         pts = np.maximum(center[None, :] + offsets * step[None, :], 0.0)
         pts = np.unique(pts, axis=0)
         vals = bound_values(eligible, params, pts)
@@ -138,11 +141,12 @@ def minimise_bound(eligible: DataFrame, params: FundingParams, scale: tuple[floa
             moved = np.any(np.abs(pts[i] - center) > 0)
             best, center = float(vals[i]), pts[i]
             if not moved:
-                step /= 2.0
+                step /= _SHRINK
         else:
-            step /= 2.0
+            step /= _SHRINK
         if np.all(step <= rel_tol * np.maximum(np.array(scale), 1e-300)):
             break
+    minimise_bound.last_passes = passes
     return best, center
 
 
@@ -254,7 +258,7 @@ def select_loans(candidates: DataFrame, params: FundingParams, refine_items: int
 
     # best valid prefix over a few nearby price pairs
     best = None
-    for fm, fn in [(1.0, 1.0), (1.01, 1.0), (1.03, 1.0), (1.05, 1.0), (1.0, 1.05), (1.05, 1.05)]:
+    for fm, fn in [(1.0, 1.0), (1.02, 1.0), (1.05, 1.05)]:
         m_, n_ = mu * fm, nu * fn if nu > 0 else (0.0 if fn == 1.0 else 1e-6 * scale[2])
         prefixes = ranked_prefixes(eligible, params, m_, n_).persist()
         k, profit = best_prefix(prefixes, params)

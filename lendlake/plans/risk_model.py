@@ -128,6 +128,7 @@ def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .persist()
     )
     cum = running_totals(counts, ["value"], {"cum": F.col("cnt")}, group_by=["column_name"])
     totals = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
@@ -295,7 +296,8 @@ def _newton_pass(rows: DataFrame, cols: list[str], w: np.ndarray, b: float):
     return objective, grad, hess
 
 
-def fit_logistic_newton(rows: DataFrame, cols: list[str], max_iter: int = 100, tol: float = 1e-10) -> LogisticFit:
+def fit_logistic_newton(rows: DataFrame, cols: list[str], max_iter: int = 100, tol: float = 1e-10,
+                        start: LogisticFit | None = None) -> LogisticFit:
     """Minimise ``0.5 |w|^2 + sum log-loss`` by Newton's method with step halving.
 
     Each iteration is one aggregation over the rows; the driver solves the
@@ -303,8 +305,8 @@ def fit_logistic_newton(rows: DataFrame, cols: list[str], max_iter: int = 100, t
     optimum is unique and Newton's method converges quadratically near it.
     """
     d = len(cols)
-    w = np.zeros(d)
-    b = 0.0
+    w = np.zeros(d) if start is None else np.asarray(start.weights, dtype=float)
+    b = 0.0 if start is None else float(start.intercept)
     obj, grad, hess = _newton_pass(rows, cols, w, b)
     it = 0
     for it in range(1, max_iter + 1):
@@ -520,13 +522,16 @@ def out_of_fold_scores(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int =
     prep = fit_preparation(rows.drop("fold"), design)
     standardized = prep.standardized(rows, extra=["fold"]).persist()
     parts = []
+    previous = None
     for f in range(k):
         train = standardized.where(F.col("fold") != f)
         if solver == "mllib":
             vec = VectorAssembler(inputCols=prep.kept, outputCol="features").transform(train)
             fit = mllib_as_fit(fit_logistic_mllib(vec.select("label", "features"), None, max_iter), prep.kept)
         else:
-            fit = fit_logistic_newton(train, prep.kept, max_iter=min(max_iter, 100))
+            # folds share most of their rows, so each fit starts from the previous optimum
+            fit = fit_logistic_newton(train, prep.kept, max_iter=min(max_iter, 100), start=previous)
+            previous = fit
         parts.append(standardized.where(F.col("fold") == f).select("loan_id", fit.probability().alias("prob_default")))
     out = parts[0]
     for p in parts[1:]:
