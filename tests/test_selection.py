@@ -96,3 +96,14 @@ def test_fixed_price_selection_is_best_valid_prefix(spark):
     assert [r["rank"] for r in order] == list(range(1, 9))
     k = sum(r.approved for r in out.values())
     assert all(r.approved == (r["rank"] <= k) for r in out.values())
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_fixed_prices_match_sql(spark, folder, request):
+    from conftest import assert_matches_sql, duck
+
+    from lendlake import jobs
+    from lendlake.plans.optimizer_sql import SELECT_AT_FIXED_PRICES_SQL
+
+    path = request.getfixturevalue(folder)
+    assert_matches_sql(jobs.select_at_fixed_prices(spark, path), duck(path), SELECT_AT_FIXED_PRICES_SQL)
