@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Signed decimal or exponent notation, ASCII digits only.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# Signed decimal or exponent notation, ASCII digits only, with optional
+# white space around it; group 1 is the number.
+NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 _INF = float("inf")
 
 
@@ -24,9 +24,11 @@ def _col(c) -> Column:
 
 
 def number_text(c) -> Column:
-    """The field with edge white space removed, or NULL when it is not a number."""
-    t = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    return F.when(t.rlike(NUMBER_PATTERN), t)
+    """The number in the field without edge white space; empty when the field is not a number.
+
+    One regular-expression match per field; ``try_cast`` of the empty text is NULL.
+    """
+    return F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
 
 
 def to_number(c) -> Column:

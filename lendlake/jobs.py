@@ -395,13 +395,15 @@ def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_purpose_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Loans per purpose, from the streamed first row of every id."""
-    return feat.purpose_distribution(feature_stream.current_features(spark, _first_row_stream(spark, folder)))
+    """Loans per purpose, maintained batch by batch while raw rows stream in."""
+    counts = feature_stream.maintained_counts(spark, _first_row_stream(spark, folder), "purpose")
+    return counts.orderBy(F.desc("n_loans"), F.asc_nulls_last("purpose"))
 
 
 def stream_default_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Loans per default label, from the streamed first row of every id."""
-    return feat.default_distribution(feature_stream.current_features(spark, _first_row_stream(spark, folder)))
+    """Loans per default label, maintained batch by batch while raw rows stream in."""
+    counts = feature_stream.maintained_counts(spark, _first_row_stream(spark, folder), "is_default")
+    return counts.orderBy("is_default")
 
 
 # -- whole runs -----------------------------------------------------------------

@@ -101,31 +101,36 @@ def msme_feasibility(batch: DataFrame, params: FundingParams) -> DataFrame:
 def relaxed_quota(eligible: DataFrame, scenarios: list[FundingParams]) -> DataFrame:
     """Per scenario: MSME capital among its candidates, and the quota it can supply.
 
-    Scenarios that share a candidate limit share one sample and one pass over
-    it; each such pass computes every scenario's MSME sum at once.
+    Scenarios that share a candidate limit share one sample and one
+    aggregation, which computes every such scenario's MSME sum at once. Only
+    those sums (one number per scenario) reach the driver.
     """
+    spark = eligible.sparkSession
     by_limit: dict = defaultdict(list)
     for p in scenarios:
         by_limit[p.candidate_limit].append(p)
-    parts = []
+    pool = eligible.select("loan_id", "loan_amnt", "purpose").persist()
+    msme = {}
     for limit, group in by_limit.items():
-        cands = hash_sample(eligible, limit)
-        sums = cands.agg(
+        cands = hash_sample(pool, limit)
+        row = cands.agg(
             *[
                 F.coalesce(F.sum(F.when(is_msme("purpose", p.msme_purposes), F.col("loan_amnt"))), F.lit(0.0)).alias(
                     f"m{p.scenario_id}"
                 )
                 for p in group
             ]
-        )
+        ).collect()[0]
         for p in group:
-            msme = F.col(f"m{p.scenario_id}")
-            required, short, quota = _shortfall_cols(msme, p)
-            parts.append(
-                sums.select(F.lit(p.scenario_id).cast("bigint").alias("scenario_id"), msme.alias("msme_capital"),
-                            required, short, quota)
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            msme[p.scenario_id] = float(row[f"m{p.scenario_id}"])
+    pool.unpersist()
+    rows = []
+    for p in scenarios:
+        m = msme[p.scenario_id]
+        required = p.min_msme_frac * p.capital_limit
+        short = m < required
+        quota = min(p.min_msme_frac, m / p.capital_limit) if short else p.min_msme_frac
+        rows.append((p.scenario_id, m, required, short, quota))
+    return spark.createDataFrame(
+        rows, "scenario_id bigint, msme_capital double, required double, shortfall boolean, quota double"
+    )

@@ -37,6 +37,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,8 +121,9 @@ def _grid_sums(points: np.ndarray, params: FundingParams):
 def bound_values(eligible: DataFrame, params: FundingParams, points: np.ndarray) -> np.ndarray:
     """The dual bound at each price point (lam, mu, nu), from one pass over the rows."""
     rows = eligible.select("a", "v", "p", F.col("m").cast("double").alias("m"))
-    parts = rows.mapInPandas(_grid_sums(points, params), "s array<double>").collect()
-    sums = np.sum([np.asarray(r["s"]) for r in parts], axis=0) if parts else np.zeros(len(points))
+    parts = rows.mapInPandas(_grid_sums(points, params), "s array<double>")
+    total = parts.select(Summarizer.sum(array_to_vector("s")).alias("t")).collect()[0]["t"]
+    sums = np.zeros(len(points)) if total is None else total.toArray()
     return points[:, 0] * params.capital_limit + sums
 
 

@@ -118,18 +118,19 @@ def _missing_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """column_name, median (mean of the two middle values for an even count) and n_missing.
 
-    Values are counted per distinct value (combined map-side), the counts
-    are accumulated in value order with distributed running totals, and the
-    middle ranks are read off, so no task holds a whole column.
+    Values are counted per distinct value (combined map-side; NULL counted as
+    its own value), the counts are accumulated in value order with
+    distributed running totals, and the middle ranks are read off, so no task
+    holds a whole column. The input is read once.
     """
     spark = df.sparkSession
-    counts = (
+    all_counts = (
         _long_values(df, cols)
-        .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .persist()
     )
+    counts = all_counts.where(F.col("value").isNotNull())
     cum = running_totals(counts, ["value"], {"cum": F.col("cnt")}, group_by=["column_name"])
     totals = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     lo = F.floor((F.col("n") + 1) / 2)
@@ -147,9 +148,9 @@ def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
         )
         .select("column_name", ((F.col("v_lo") + F.col("v_hi")) / 2).alias("median"))
     )
-    missing = _missing_counts(df, cols)
+    missing = {r["column_name"]: int(r["cnt"]) for r in all_counts.where(F.col("value").isNull()).collect()}
     names = spark.createDataFrame(
-        [(c, missing[c], i) for i, c in enumerate(cols)], "column_name string, n_missing bigint, ord int"
+        [(c, missing.get(c, 0), i) for i, c in enumerate(cols)], "column_name string, n_missing bigint, ord int"
     )
     return names.join(mids, "column_name", "left").orderBy("ord").select("column_name", "median", "n_missing")
 
@@ -279,6 +280,12 @@ def _partition_sums(cols: list[str], w: np.ndarray, b: float):
     return run
 
 
+def _sum_vectors(parts: DataFrame, size: int) -> np.ndarray:
+    """Add the per-partition vectors inside Spark (partial sums per task, then one merge)."""
+    row = parts.select(Summarizer.sum(array_to_vector("s")).alias("t")).collect()[0]["t"]
+    return np.zeros(size) if row is None else row.toArray()
+
+
 def _newton_pass(rows: DataFrame, cols: list[str], w: np.ndarray, b: float):
     """One distributed pass: objective, gradient and Hessian of the penalised log-loss.
 
@@ -286,8 +293,8 @@ def _newton_pass(rows: DataFrame, cols: list[str], w: np.ndarray, b: float):
     (at most one per partition) vectors and gets a (d+1)^2 system.
     """
     d = len(cols)
-    parts = rows.select(*cols, "label").mapInPandas(_partition_sums(cols, w, b), "s array<double>").collect()
-    total = np.sum([np.asarray(r["s"]) for r in parts], axis=0) if parts else np.zeros(1 + (d + 1) * (d + 2))
+    parts = rows.select(*cols, "label").mapInPandas(_partition_sums(cols, w, b), "s array<double>")
+    total = _sum_vectors(parts, 1 + (d + 1) * (d + 2))
     grad = total[1:d + 2].copy()
     grad[:d] += w
     hess = total[d + 2:].reshape(d + 1, d + 1).copy()

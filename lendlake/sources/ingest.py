@@ -66,7 +66,13 @@ def load_extracts(
         if key in done:
             continue
         members = positioned.where(F.col("unit") == u).select("file_name", "file_position")
-        batch = files.select("file_name", "arrived_at", "content").join(members, "file_name")
+        # at most files_per_unit names: the scan reads only this unit's files
+        names = [r["file_name"] for r in members.select("file_name").collect()]
+        batch = (
+            files.where(F.col("file_name").isin(names))
+            .select("file_name", "arrived_at", "content")
+            .join(F.broadcast(members), "file_name")
+        )
         records = parse_extracts(batch)
         seq = F.lit(int(row_seq_base)) + F.col("file_position") * F.lit(RECORDS_PER_FILE) + F.col("rec_no")
         checked = F.assert_true(F.col("rec_no") < F.lit(RECORDS_PER_FILE), "extract has too many records")

@@ -1,15 +1,20 @@
-"""Keeping loan features current while raw loan rows arrive as a stream.
+"""Keeping loan features and their counts current while raw rows arrive as a stream.
 
 The raw rows are read with the file source and reduced by a streaming
 aggregation to the first row (lowest ``row_seq``) of every loan id; the
 aggregation state keeps each id's current first row, so a row that arrives
 late with a smaller ``row_seq`` replaces the one stored first. In update
 mode every micro-batch emits the ids whose first row changed, and
-``foreachBatch`` upserts them into the feature store: each batch is appended
-as its own folder and readers keep, per id, the row with the smallest
-``row_seq``. Writing a batch twice (after a restart) therefore changes
-nothing. Counts per purpose or per label are aggregated from the upserted
-table.
+``foreachBatch`` writes, as one atomic unit per batch id:
+
+- the new first rows (an upsert: readers keep, per id, the row with the
+  smallest ``row_seq``), and
+- count deltas: +1 under the new purpose and default label, -1 under the
+  ones they replace (read from the rows stored by earlier batches).
+
+Counts per purpose or per label are then the sums of the deltas, maintained
+batch by batch. A batch id that is already committed is skipped when Spark
+replays it after a restart, so a restart never counts a row twice.
 """
 
 from __future__ import annotations
@@ -18,20 +23,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.plans.features import RAW_FEATURE_INPUTS, derive_features
+from lendlake.sources.store import TableStore
+
+_KEYS = ("purpose", "is_default")
+
+
+def _labels(rows: DataFrame) -> DataFrame:
+    feats = derive_features(rows.select("loan_id", *RAW_FEATURE_INPUTS))
+    return feats.select("loan_id", "purpose", "is_default")
+
+
+def _stored_rows(store: TableStore, output: str) -> DataFrame | None:
+    paths = store._visible_paths(output) if store._exists(output) else []
+    if not paths:
+        return None
+    return store.spark.read.parquet(*paths).where(F.col("kind") == "row")
 
 
 def start_first_row_stream(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
                            files_per_trigger: int = 1):
     """Start the per-id first-row query; returns the running ``StreamingQuery``."""
+    store = TableStore(spark, output)
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     first = (
         raw.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("loan_id"))
         .agg(F.min(F.struct("row_seq", *RAW_FEATURE_INPUTS)).alias("first"))
     )
+    row_cols = ["loan_id", "row_seq", *RAW_FEATURE_INPUTS]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.select("loan_id", "first.*").write.mode("append").parquet(f"{output}/batch={batch_id}")
+        unit = f"{batch_id:012d}"
+        if store.committed_attempt(f"{output}/unit={unit}"):
+            return
+        new_rows = batch.select("loan_id", "first.*")
+        plus = _labels(new_rows).select(*_KEYS, F.lit(1).alias("delta"))
+        deltas = plus
+        stored = _stored_rows(store, output)
+        if stored is not None:
+            previous = current_first_rows_of(stored).join(new_rows.select("loan_id"), "loan_id", "left_semi")
+            deltas = plus.unionByName(_labels(previous).select(*_KEYS, F.lit(-1).alias("delta")))
+        counted = deltas.groupBy(*_KEYS).agg(F.sum("delta").cast("bigint").alias("delta"))
+        out = new_rows.select(F.lit("row").alias("kind"), *row_cols, *[F.lit(None).cast(t).alias(f"k_{k}") for k, t
+                                                                        in (("purpose", "string"),
+                                                                            ("is_default", "int"))],
+                              F.lit(None).cast("bigint").alias("delta"))
+        counts = counted.select(F.lit("delta").alias("kind"),
+                                *[F.lit(None).cast(new_rows.schema[c].dataType).alias(c) for c in row_cols],
+                                F.col("purpose").alias("k_purpose"), F.col("is_default").alias("k_is_default"),
+                                "delta")
+        store.write_unit(output, unit, out.unionByName(counts))
 
     return (
         first.writeStream.outputMode("update")
@@ -42,13 +83,29 @@ def start_first_row_stream(spark: SparkSession, source: str, schema, output: str
     )
 
 
-def current_first_rows(spark: SparkSession, output: str) -> DataFrame:
-    """Per id, the upserted row with the smallest ``row_seq``."""
-    rows = spark.read.parquet(output).drop("batch")
-    cols = [c for c in rows.columns if c not in ("loan_id", "row_seq")]
+def current_first_rows_of(rows: DataFrame) -> DataFrame:
+    cols = [c for c in rows.columns if c not in ("kind", "loan_id", "row_seq", "k_purpose", "k_is_default",
+                                                 "delta", "unit", "attempt")]
     picked = rows.groupBy("loan_id").agg(F.min(F.struct("row_seq", *cols)).alias("r"))
     return picked.select("loan_id", "r.*")
 
 
+def current_first_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Per id, the upserted row with the smallest ``row_seq``."""
+    stored = _stored_rows(TableStore(spark, output), output)
+    return current_first_rows_of(stored)
+
+
 def current_features(spark: SparkSession, output: str) -> DataFrame:
     return derive_features(current_first_rows(spark, output))
+
+
+def maintained_counts(spark: SparkSession, output: str, key: str) -> DataFrame:
+    """Loans per ``key`` (purpose or is_default) from the maintained count deltas."""
+    store = TableStore(spark, output)
+    deltas = spark.read.parquet(*store._visible_paths(output)).where(F.col("kind") == "delta")
+    return (
+        deltas.groupBy(F.col(f"k_{key}").alias(key))
+        .agg(F.sum("delta").cast("bigint").alias("n_loans"))
+        .where(F.col("n_loans") != 0)
+    )

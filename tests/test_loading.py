@@ -120,3 +120,24 @@ def test_stream_feature_refresh_takes_late_earlier_rows(spark, small_dir):
     counts = {r.purpose: r.n_loans for r in jobs.stream_purpose_counts(spark, small_dir).collect()}
     batch = {r.purpose: r.n_loans for r in jobs.purpose_distribution(spark, small_dir).collect()}
     assert counts == batch
+
+
+def test_stream_counts_are_maintained_across_batches(spark, small_dir):
+    raw = spark.read.parquet(os.path.join(small_dir, "loan_records.parquet"))
+    land = tempfile.mkdtemp(prefix="lendlake-land-")
+    # three arrivals; the earliest rows come last, so some ids change purpose or label mid-stream
+    q1, q2 = raw.approxQuantile("row_seq", [0.33, 0.66], 0.0)
+    raw.where(f"row_seq > {q2}").coalesce(1).write.parquet(f"{land}/a")
+    raw.where(f"row_seq > {q1} and row_seq <= {q2}").coalesce(1).write.parquet(f"{land}/b")
+    raw.where(f"row_seq <= {q1}").coalesce(1).write.parquet(f"{land}/c")
+    run = tempfile.mkdtemp(prefix="lendlake-stream-")
+    for _ in range(2):
+        feature_stream.start_first_row_stream(
+            spark, f"{land}/*/*.parquet", raw.schema, f"{run}/rows", f"{run}/ck").awaitTermination()
+    purposes = {r.purpose: r.n_loans for r in feature_stream.maintained_counts(spark, f"{run}/rows", "purpose")
+                .collect()}
+    batch = {r.purpose: r.n_loans for r in jobs.purpose_distribution(spark, small_dir).collect()}
+    assert purposes == batch
+    labels = {r.is_default: r.n_loans for r in feature_stream.maintained_counts(spark, f"{run}/rows", "is_default")
+              .collect()}
+    assert labels == {r.is_default: r.n_loans for r in jobs.default_distribution(spark, small_dir).collect()}
