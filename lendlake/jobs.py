@@ -307,19 +307,30 @@ def select_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
-def scenario_sweep_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the selection once per funding scenario and report the outcomes side by side."""
+def scenario_sweep_selection(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
+    """Run the selection once per funding scenario and report the outcomes side by side.
+
+    Scenarios are independent, so their (many small) Spark jobs are submitted
+    from a few driver threads at once and share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from lendlake.plans.reports import selection_summary
 
     eligible = eligible_candidates(spark, folder).persist()
-    rows = []
-    for p in scenarios_from_table(tables.funding_scenarios(spark, folder)):
+    eligible.count()
+
+    def run(p: FundingParams):
         cands = cand.hash_sample(eligible, p.candidate_limit).persist()
         decisions, s = opt.select_loans(cands, p)
         summ = selection_summary(decisions, p).collect()[0]
-        rows.append((p.scenario_id, s.n_candidates, summ["n_approved"], summ["capital"], summ["profit"],
-                     summ["weighted_pd"], summ["msme_share"], s.upper_bound))
         cands.unpersist()
+        return (p.scenario_id, s.n_candidates, summ["n_approved"], summ["capital"], summ["profit"],
+                summ["weighted_pd"], summ["msme_share"], s.upper_bound)
+
+    scenarios = scenarios_from_table(tables.funding_scenarios(spark, folder))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(run, scenarios))
     eligible.unpersist()
     return spark.createDataFrame(
         rows,

@@ -128,7 +128,7 @@ def bound_values(eligible: DataFrame, params: FundingParams, points: np.ndarray)
 
 
 def minimise_bound(eligible: DataFrame, params: FundingParams, scale: tuple[float, float, float],
-                   max_passes: int = 200, rel_tol: float = 1e-10) -> tuple[float, np.ndarray]:
+                   max_passes: int = 200, rel_tol: float = 1e-8) -> tuple[float, np.ndarray]:
     """Batched pattern search for the smallest dual bound over lam, mu, nu >= 0."""
     center = np.zeros(3)
     step = np.array(scale, dtype=float)
