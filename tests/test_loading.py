@@ -141,3 +141,14 @@ def test_stream_counts_are_maintained_across_batches(spark, small_dir):
     labels = {r.is_default: r.n_loans for r in feature_stream.maintained_counts(spark, f"{run}/rows", "is_default")
               .collect()}
     assert labels == {r.is_default: r.n_loans for r in jobs.default_distribution(spark, small_dir).collect()}
+
+
+def test_parquet_and_catalog_round_trip(spark, small_dir):
+    from lendlake.sources.connectors import read_source, replace_target
+
+    scores = read_source(spark, os.path.join(small_dir, "loan_scores.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="lendlake-rt-"), "scores")
+    replace_target(scores, out)
+    assert sorted(map(tuple, read_source(spark, out).collect())) == sorted(map(tuple, scores.collect()))
+    replace_target(scores.limit(7), "lendlake_roundtrip_scores")
+    assert read_source(spark, "lendlake_roundtrip_scores").count() == 7
