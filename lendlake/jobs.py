@@ -437,3 +437,13 @@ def end_to_end_decisions(spark: SparkSession, folder: str) -> DataFrame:
         spark, tables.loan_records(spark, folder), tables.loan_csv_files(spark, folder),
         base_params(spark, folder), default_store(spark, folder),
     )
+
+
+def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI row of a fresh base-rule selection: raw rows through features, candidates and selection."""
+    from lendlake.plans.reports import executive_kpis
+
+    params = base_params(spark, folder)
+    cands = base_candidates(spark, folder, params).persist()
+    decisions, _ = opt.select_loans(cands, params)
+    return executive_kpis(decisions, params)

@@ -303,7 +303,7 @@ def _newton_pass(rows: DataFrame, cols: list[str], w: np.ndarray, b: float):
     return objective, grad, hess
 
 
-def fit_logistic_newton(rows: DataFrame, cols: list[str], max_iter: int = 100, tol: float = 1e-10,
+def fit_logistic_newton(rows: DataFrame, cols: list[str], max_iter: int = 100, tol: float = 1e-9,
                         start: LogisticFit | None = None) -> LogisticFit:
     """Minimise ``0.5 |w|^2 + sum log-loss`` by Newton's method with step halving.
 
