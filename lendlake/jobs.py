@@ -129,7 +129,8 @@ def base_params(spark: SparkSession, folder: str) -> FundingParams:
 
 def join_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows joined to their default probabilities."""
-    return cand.join_scores(loan_features(spark, folder), tables.loan_scores(spark, folder))
+    features = feat.candidate_features(tables.loan_records(spark, folder))
+    return cand.join_scores(features, tables.loan_scores(spark, folder))
 
 
 def eligible_candidates(spark: SparkSession, folder: str) -> DataFrame:

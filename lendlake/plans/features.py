@@ -127,12 +127,40 @@ def derive_features(projected: DataFrame) -> DataFrame:
     )
 
 
-def first_raw_rows(raw: DataFrame) -> DataFrame:
-    """The projected raw row with the lowest ``row_seq`` for each non-NULL id."""
+def first_raw_rows(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The projected raw row with the lowest ``row_seq`` for each non-NULL id.
+
+    ``fields`` narrows the raw text fields carried through the shuffle (and
+    read from storage) to those a job needs.
+    """
     projected = drop_null_keys(project_raw_loans(raw), "loan_id")
+    if fields is not None:
+        projected = projected.select("row_seq", "loan_id", *fields)
     return first_row_per_key(projected, "loan_id", "row_seq")
 
 
+# Raw fields behind the candidate columns (amount, purpose, expected interest).
+CANDIDATE_INPUTS = ["loan_amnt", "installment", "term", "purpose"]
+
+
+def candidate_features(raw: DataFrame) -> DataFrame:
+    """loan_id, loan_amnt, purpose and expected_interest of every loan, as in the full features.
+
+    The same first-row rule and parsing as ``build_loan_features``, reading and
+    shuffling only the four raw fields these columns need.
+    """
+    first = first_raw_rows(raw, CANDIDATE_INPUTS)
+    installment = to_number("installment")
+    months = term_months("term")
+    amount = to_number("loan_amnt")
+    return first.select(
+        F.col("loan_id").cast("string").alias("loan_id"),
+        amount.alias("loan_amnt"),
+        F.col("purpose").cast("string").alias("purpose"),
+        expected_interest(installment, months, amount).alias("expected_interest"),
+    )
+
+
 def build_loan_features(raw: DataFrame) -> DataFrame:
     """One typed feature row per distinct non-NULL loan id, from its first raw row."""
     return derive_features(first_raw_rows(raw))

@@ -44,21 +44,26 @@ def load_extracts(
     row_seq_base: int = 0,
     files_per_unit: int = DEFAULT_FILES_PER_UNIT,
     max_units: int | None = None,
+    version: str | None = None,
 ) -> str:
     """Load every extract into ``table``; returns the table version written.
 
     ``resume=False`` starts a new version (the first batch replaces the
     table, later batches append to it); ``resume=True`` continues the newest
     version, skipping the units it already holds. ``max_units`` stops after
-    that many newly written units (a planned stop).
+    that many newly written units (a planned stop). ``version`` names the
+    version to continue explicitly.
     """
     positioned = _positions(files).withColumn(
         "unit", F.floor((F.col("file_position") - 1) / F.lit(files_per_unit)).cast("bigint")
     ).persist()
     n_files = positioned.count()
     n_units = max(1, math.ceil(n_files / files_per_unit)) if n_files else 0
-    versions = store.versions(table)
-    version = versions[-1] if resume and versions else store.new_version(table)
+    if max_units is not None and max_units <= 0:
+        n_units = 0
+    if version is None:
+        versions = store.versions(table)
+        version = versions[-1] if resume and versions else store.new_version(table)
     done = store.committed_units(version)
     written = 0
     for u in range(n_units):
@@ -92,6 +97,6 @@ def load_extracts(
     return version
 
 
-def loaded_records(store: TableStore, table: str = RAW_TABLE) -> DataFrame:
-    """The committed records of the newest version, in the extract's own columns."""
-    return store.read(table).select("file_name", "rec_no", *EXTRACT_COLUMNS)
+def loaded_records(store: TableStore, table: str = RAW_TABLE, version: str | None = None) -> DataFrame:
+    """The committed records of the newest (or the given) version, in the extract's own columns."""
+    return store.read(table, version).select("file_name", "rec_no", *EXTRACT_COLUMNS)
