@@ -12,8 +12,8 @@ the work instead:
    bucket's offset is added.
 
 The order keys must be non-NULL and unique within a group (add the row id as a
-last key to break ties); the result is then independent of the bucket
-boundaries, of partitioning and of input order.
+last key to break ties), and group keys must be non-NULL; the result is then
+independent of the bucket boundaries, of partitioning and of input order.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def running_totals(
     order_by: Sequence[Column | str],
     sums: Mapping[str, Column],
     group_by: Sequence[str] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` in ascending ``order_by`` order per group.
@@ -63,6 +63,7 @@ def running_totals(
     row.
     """
     group_by = list(group_by)
+    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
     key_names = [f"__k{i}" for i in range(len(keys))]
     sum_names = list(sums.keys())
@@ -126,7 +127,7 @@ def dense_positions(
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
     name: str = "position",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """1-based position of each row in ``order_by`` order within its group."""
     return running_totals(

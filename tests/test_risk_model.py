@@ -142,3 +142,19 @@ def test_one_hot_and_standardize(spark, odd_dir):
     stats = {r.column_name: r for r in jobs.standardize_features(spark, odd_dir).collect()}
     assert set(stats) == set(rm.NUMERIC_PREDICTORS) | {f"purpose_{c}" for c in cats}
     assert all(r.scale > 0 for r in stats.values())
+
+
+def test_bucketed_running_totals_change_nothing(spark, small_dir, monkeypatch):
+    """Splits, folds and ROC areas are the same whether one bucket or many carry the running totals."""
+    from lendlake.operators import ranking
+
+    f = jobs.loan_features(spark, small_dir).persist()
+    scores = jobs.join_scores(spark, small_dir).select("loan_id", "prob_default")
+    split = sorted(map(tuple, rm.stratified_split(f).collect()))
+    folds = sorted(map(tuple, rm.stratified_folds(f).collect()))
+    auc = rm.holdout_auc(f, scores).collect()[0]
+    monkeypatch.setattr(ranking, "DEFAULT_ROWS_PER_BUCKET", 37)
+    assert sorted(map(tuple, rm.stratified_split(f).collect())) == split
+    assert sorted(map(tuple, rm.stratified_folds(f).collect())) == folds
+    again = rm.holdout_auc(f, scores).collect()[0]
+    assert again.n_pos == auc.n_pos and abs(again.auc - auc.auc) < 1e-12

@@ -107,3 +107,13 @@ def test_fixed_prices_match_sql(spark, folder, request):
 
     path = request.getfixturevalue(folder)
     assert_matches_sql(jobs.select_at_fixed_prices(spark, path), duck(path), SELECT_AT_FIXED_PRICES_SQL)
+
+
+def test_prefix_sums_over_many_buckets(spark, small_dir, monkeypatch):
+    from lendlake import jobs
+    from lendlake.operators import ranking
+
+    base = sorted(map(tuple, jobs.select_at_fixed_prices(spark, small_dir).collect()), key=repr)
+    monkeypatch.setattr(ranking, "DEFAULT_ROWS_PER_BUCKET", 50)
+    again = sorted(map(tuple, jobs.select_at_fixed_prices(spark, small_dir).collect()), key=repr)
+    assert again == base
