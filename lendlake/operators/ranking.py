@@ -24,9 +24,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# About two million rows per bucket window; at most 16,384 buckets, whose
+# boundaries come from a sample of at most 16 keys per bucket (262,144 keys
+# reach the driver at the very most).
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLE_PER_BUCKET = 32
+MAX_BUCKETS = 16384
+SAMPLE_PER_BUCKET = 16
 _SEED = 7
 
 

@@ -229,9 +229,37 @@ def medians_dict(medians: DataFrame) -> dict[str, float | None]:
     return {r["column_name"]: r["median"] for r in medians.collect()}
 
 
+def _indicator_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    """Exact medians of 0/1 columns without NULLs, from their counts of ones.
+
+    In ascending order the zeros come first, so the value at rank k is 0 when
+    k is at most the number of zeros and 1 otherwise.
+    """
+    if not cols:
+        return {}
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]).collect()[0]
+    n = int(row["n"])
+    out: dict[str, float | None] = {}
+    for i, c in enumerate(cols):
+        if n == 0:
+            out[c] = None
+            continue
+        zeros = n - int(row[f"s{i}"] or 0)
+        lo, hi = (n + 1) // 2, n // 2 + 1
+
+        def at(k):
+            return 0.0 if k <= zeros else 1.0
+
+        out[c] = (at(lo) + at(hi)) / 2.0
+    return out
+
+
 def fit_preparation(fit_rows: DataFrame, design: Design) -> Preparation:
     """Exact medians of the fitting rows, then means and deviations after imputation."""
-    meds = medians_dict(exact_medians(fit_rows, design.columns))
+    numeric = [c for c in design.columns if c in NUMERIC_PREDICTORS]
+    indicators = [c for c in design.columns if c not in NUMERIC_PREDICTORS]
+    meds = medians_dict(exact_medians(fit_rows, numeric))
+    meds.update(_indicator_medians(fit_rows, indicators))
     filled, kept = impute(fit_rows, meds, design.columns)
     stats = standardization_stats(filled, kept)
     return Preparation(design, meds, stats, kept)
