@@ -436,8 +436,10 @@ def stratified_folds(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int = DE
 # -- ROC area ---------------------------------------------------------------------
 def exact_auc(scored: DataFrame, score: str = "prob_default", label: str = LABEL) -> DataFrame:
     """n_pos, n_neg and the exact ROC area (ties count half); NULL area without both classes."""
-    per_score = scored.groupBy(F.col(score).alias("s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    per_score = (
+        scored.groupBy(F.col(score).alias("s"))
+        .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        .persist()
     )
     cum = running_totals(per_score, ["s"], {"cum_neg": F.col("neg")})
     return _auc_from_counts(cum)
@@ -498,6 +500,7 @@ def train_pd_model(features: DataFrame, test_fraction: float = DEFAULT_TEST_FRAC
     Medians, means and deviations come from the training rows only.
     """
     spark = features.sparkSession
+    features = features.persist()
     cats = purpose_categories(features)
     design_df, design = design_table(features, cats)
     split = stratified_split(features, test_fraction, seed).select("loan_id", "is_test")
@@ -513,6 +516,7 @@ def train_pd_model(features: DataFrame, test_fraction: float = DEFAULT_TEST_FRAC
     n_test = int(auc["n_pos"] + auc["n_neg"])
     n_train = rows.count() - n_test
     rows.unpersist()
+    features.unpersist()
     return spark.createDataFrame(
         [(int(n_train), n_test, auc["auc"])], "n_train bigint, n_test bigint, auc double"
     )
@@ -520,6 +524,7 @@ def train_pd_model(features: DataFrame, test_fraction: float = DEFAULT_TEST_FRAC
 
 def full_fit(features: DataFrame, max_iter: int = DEFAULT_MAX_ITER, solver: str = "newton"):
     """Fit on all feature rows; returns the fit, the preparation and the design rows."""
+    features = features.persist()
     cats = purpose_categories(features)
     design_df, design = design_table(features, cats)
     design_df = design_df.persist()
@@ -550,6 +555,7 @@ def out_of_fold_scores(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int =
     rows before the folds are cut, which leaks a little information from each
     held-out fold into its preparation; the model weights never see it.
     """
+    features = features.persist()
     cats = purpose_categories(features)
     design_df, design = design_table(features, cats)
     folds = stratified_folds(features, k, seed).select("loan_id", "fold")
