@@ -264,8 +264,11 @@ def train_pd_model(spark: SparkSession, folder: str) -> DataFrame:
 def score_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold out-of-fold default probabilities; replaces the loan_predictions table."""
     store = default_store(spark, folder)
-    store.replace("loan_predictions", rm.out_of_fold_scores(loan_features(spark, folder)))
-    return store.read("loan_predictions")
+
+    def stored(scores: DataFrame) -> DataFrame:
+        return store.read("loan_predictions", store.replace("loan_predictions", scores))
+
+    return rm.out_of_fold_scores(loan_features(spark, folder), sink=stored)
 
 
 # -- selection ------------------------------------------------------------------

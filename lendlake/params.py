@@ -28,7 +28,7 @@ DEFAULT_MAX_ITER = 1000
 DEFAULT_FOLDS = 5
 
 # A scenario table that claims to hold more rows than this is rejected: the
-# scenarios are read to the driver to build one plan branch per scenario.
+# scenarios are read to the driver, which runs one selection per scenario.
 MAX_SCENARIOS = 1000
 
 

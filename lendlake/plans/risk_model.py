@@ -548,12 +548,16 @@ def predict_pd(features: DataFrame, max_iter: int = DEFAULT_MAX_ITER, solver: st
 
 
 def out_of_fold_scores(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED,
-                       max_iter: int = DEFAULT_MAX_ITER, solver: str = "newton") -> DataFrame:
+                       max_iter: int = DEFAULT_MAX_ITER, solver: str = "newton", sink=None) -> DataFrame:
     """Every loan scored by a model fitted on the other k - 1 folds.
 
     As in the original job, medians, means and deviations are fitted on all
     rows before the folds are cut, which leaks a little information from each
     held-out fold into its preparation; the model weights never see it.
+
+    ``sink`` (optional) receives the scores, must materialise them (for
+    example by writing a table) and returns what the caller should get; the
+    job's cached intermediates are released once it has run.
     """
     features = features.persist()
     cats = purpose_categories(features)
@@ -577,4 +581,9 @@ def out_of_fold_scores(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int =
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    if sink is None:
+        return out
+    result = sink(out)
+    for cached in (standardized, rows, features):
+        cached.unpersist()
+    return result
