@@ -38,3 +38,43 @@ SELECT n_pos, n_neg,
        CASE WHEN n_pos > 0 AND n_neg > 0
             THEN (rank_sum - n_pos * (n_pos + 1) / 2.0) / (n_pos::DOUBLE * n_neg) END AS auc
 FROM t"""
+
+_KEPT_CTE = """cats AS (SELECT DISTINCT purpose AS c FROM loan_features WHERE purpose IS NOT NULL),
+kept AS (SELECT c FROM cats WHERE c > (SELECT min(c) FROM cats))"""
+
+ONE_HOT_PURPOSE_SQL = f"""WITH {LOAN_FEATURES_CTE},
+{_KEPT_CTE}
+SELECT f.loan_id,
+       map_from_entries(coalesce(
+         list({{'key': 'purpose_' || k.c, 'value': CASE WHEN f.purpose = k.c THEN 1.0 ELSE 0.0 END::DOUBLE}})
+           FILTER (WHERE k.c IS NOT NULL),
+         [])) AS dummies
+FROM loan_features f LEFT JOIN kept k ON true
+GROUP BY f.loan_id"""
+
+
+def _standardize_sql() -> str:
+    meds = ", ".join(f"median(CAST({c} AS DOUBLE)) AS m_{c}" for c in _NUMERIC)
+    filled = ", ".join(f"coalesce(CAST(f.{c} AS DOUBLE), m.m_{c}) AS {c}" for c in _NUMERIC)
+    numeric = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, avg({c}) AS mean, "
+        f"CASE WHEN coalesce(stddev_pop({c}), 0) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale "
+        f"FROM filled HAVING count({c}) > 0"
+        for c in _NUMERIC
+    )
+    return f"""WITH {LOAN_FEATURES_CTE},
+{_KEPT_CTE},
+m AS (SELECT {meds} FROM loan_features),
+filled AS (SELECT {filled}, f.purpose FROM loan_features f, m),
+dummies AS (
+  SELECT 'purpose_' || k.c AS column_name,
+         avg(CASE WHEN f.purpose = k.c THEN 1.0 ELSE 0.0 END::DOUBLE) AS mean,
+         stddev_pop(CASE WHEN f.purpose = k.c THEN 1.0 ELSE 0.0 END::DOUBLE) AS sd
+  FROM loan_features f, kept k GROUP BY k.c
+)
+{numeric}
+UNION ALL
+SELECT column_name, mean, CASE WHEN coalesce(sd, 0) = 0 THEN 1.0 ELSE sd END AS scale FROM dummies"""
+
+
+STANDARDIZE_FEATURES_SQL = _standardize_sql()

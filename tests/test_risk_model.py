@@ -158,3 +158,9 @@ def test_bucketed_running_totals_change_nothing(spark, small_dir, monkeypatch):
     assert sorted(map(tuple, rm.stratified_folds(f).collect())) == folds
     again = rm.holdout_auc(f, scores).collect()[0]
     assert again.n_pos == auc.n_pos and abs(again.auc - auc.auc) < 1e-12
+
+
+@pytest.mark.parametrize("name,query", [("one_hot_purpose", sql.ONE_HOT_PURPOSE_SQL),
+                                        ("standardize_features", sql.STANDARDIZE_FEATURES_SQL)])
+def test_design_jobs_match_sql(spark, odd_dir, name, query):
+    assert_matches_sql(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), query, digits=9)
