@@ -149,10 +149,12 @@ def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
         .select("column_name", ((F.col("v_lo") + F.col("v_hi")) / 2).alias("median"))
     )
     missing = {r["column_name"]: int(r["cnt"]) for r in all_counts.where(F.col("value").isNull()).collect()}
-    names = spark.createDataFrame(
-        [(c, missing.get(c, 0), i) for i, c in enumerate(cols)], "column_name string, n_missing bigint, ord int"
+    # one row per column: computed now, so the cached counts can be released
+    medians = {r["column_name"]: r["median"] for r in mids.collect()}
+    all_counts.unpersist()
+    return spark.createDataFrame(
+        [(c, medians.get(c), missing.get(c, 0)) for c in cols], "column_name string, median double, n_missing bigint"
     )
-    return names.join(mids, "column_name", "left").orderBy("ord").select("column_name", "median", "n_missing")
 
 
 def approx_medians(df: DataFrame, cols: list[str], rank_error: float = 0.001) -> DataFrame:
@@ -442,7 +444,10 @@ def exact_auc(scored: DataFrame, score: str = "prob_default", label: str = LABEL
         .persist()
     )
     cum = running_totals(per_score, ["s"], {"cum_neg": F.col("neg")})
-    return _auc_from_counts(cum)
+    # a single row: computed now, so the cached per-score counts can be released
+    row = _auc_from_counts(cum).collect()[0]
+    per_score.unpersist()
+    return scored.sparkSession.createDataFrame([tuple(row)], "n_pos bigint, n_neg bigint, auc double")
 
 
 def _auc_from_counts(cum: DataFrame) -> DataFrame:
