@@ -535,6 +535,8 @@ def full_fit(features: DataFrame, max_iter: int = DEFAULT_MAX_ITER, solver: str
     design_df = design_df.persist()
     prep = fit_preparation(design_df, design)
     fit = fit_model(prep, design_df, solver, max_iter)
+    # the design rows are cached by now; the feature rows are no longer read
+    features.unpersist()
     return fit, prep, design_df
 
 
