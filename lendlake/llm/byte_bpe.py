@@ -223,11 +223,11 @@ def _encoder(ranks: dict[bytes, int], pattern: str) -> TextEncoder:
     return _encoders[key]
 
 
-def encode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str = "ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str = "ids", pattern: str = SPLIT_PATTERN, keep: bool = True) -> DataFrame:
     """``df`` with the token ids of each whole text; no ids for NULL and empty texts.
 
     Every row is encoded on its own, so repeated rows get equal ids. A column
-    named ``into`` is replaced.
+    named ``into`` is replaced; ``column`` is left out unless ``keep``.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -237,7 +237,7 @@ def encode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str
         np.cumsum([len(r) for r in rows], out=offsets[1:])
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))]
 
-    return add_text_columns(df, column, f"`{into}` array<int>", compute)
+    return add_text_columns(df, column, f"`{into}` array<int>", compute, keep)
 
 
 def decode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str = "decoded") -> DataFrame:
@@ -254,7 +254,7 @@ def decode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: number of tokens, digest of the ids, digest of the text decoded from them."""
-    both = decode_column(encode_column(docs.select("doc_id", "text"), "text", ranks), "ids", ranks)
+    both = decode_column(encode_column(docs.select("doc_id", "text"), "text", ranks, keep=False), "ids", ranks)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Small enough for the arrays made from a slice to stay in the processor cache.
+SLICE_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -27,7 +28,7 @@ def powers(base: int, n: int) -> np.ndarray:
         table = np.ones(1, np.uint64)
     while len(table) < n:
         table = np.concatenate([table, table * np.uint64(pow(base, len(table), 1 << 64))])
-    if len(table) <= 8 * SLICE_BYTES:
+    if len(table) <= 1 << 22:
         _powers[base] = table
     return table[:n]
 

@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def add_text_columns(df: DataFrame, column: str, fields: str, compute: Callable[[pa.Array], list]) -> DataFrame:
+def add_text_columns(df: DataFrame, column: str, fields: str, compute: Callable[[pa.Array], list], keep: bool = True) -> DataFrame:
     """``df`` with the columns of the DDL string ``fields`` computed from ``column``.
 
     ``compute`` gets the column of one Arrow batch and returns one array per
-    field. All other columns pass through; an input column that has the name
-    of a new one is replaced by it.
+    field. All other columns pass through, and so does ``column`` unless
+    ``keep`` is false; an input column that has the name of a new one is
+    replaced by it.
     """
     added = StructType.fromDDL(fields)
-    kept = [c for c in df.columns if c not in added.names]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{column}`").alias("_source"))
-    schema = StructType([*df.select(*[F.col(f"`{c}`") for c in kept]).schema.fields, *added.fields])
+    kept = [c for c in df.columns if c not in added.names and (keep or c != column)]
+    source = df.select(*[F.col(f"`{c}`") for c in kept], *([] if column in kept else [F.col(f"`{column}`").alias("_source")]))
+    at = source.columns.index(column if column in kept else "_source")
+    schema = StructType([*source.schema.fields[: len(kept)], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(batch.column(len(kept)))]
+                new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(batch.column(at))]
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *new], names=schema.names)
 
     return source.mapInArrow(run, schema)
