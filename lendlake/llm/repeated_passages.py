@@ -215,6 +215,12 @@ def without_repeats(docs: DataFrame, column: str = "text") -> DataFrame:
     return add_text_columns(joined, "_both", "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", remove, keep=False)
 
 
+def kept_text(cleaned: DataFrame) -> DataFrame:
+    """``kept`` turned into ``text``; characters of which a removed passage took a part go too."""
+    decode = lambda kept: [pa.array([k.as_py().decode("utf-8", "ignore") if k.is_valid else None for k in kept], pa.string())]
+    return add_text_columns(cleaned, "kept", "text string", decode, keep=False)
+
+
 def remove_document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: bytes, bytes and spans removed as repeated, and the digest of what stays."""
     cleaned = without_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
