@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 import os
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.llm.text_columns import add_text_columns
 
@@ -199,6 +199,14 @@ class TextEncoder:
         return np.array(out, np.int32)
 
 
+def token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token id; empty for ids that no token has."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 def decode_stream(ids: np.ndarray, tokens: list[bytes], chunk: int = DECODE_CHUNK):
     """Yield the text of token ids piece by piece.
 
@@ -244,23 +252,33 @@ def decode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str
     """``df`` with the text of each list of token ids; empty for NULL and empty lists."""
 
     def compute(lists: pa.Array) -> list:
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
+        tokens = token_table(ranks)
         return [pa.array(["".join(decode_stream(np.asarray(x.values) if x.is_valid else np.zeros(0, np.int32), tokens)) for x in lists], pa.string())]
 
     return add_text_columns(df, column, f"`{into}` string", compute)
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Per document: number of tokens, digest of the ids, digest of the text decoded from them."""
-    both = decode_column(encode_column(docs.select("doc_id", "text"), "text", ranks, keep=False), "ids", ranks)
-    return both.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
-    )
+    """Per document: number of tokens, digest of the ids, digest of the text decoded from them.
+
+    Encodes and decodes each text in one go, so that the ids need not leave the task.
+    """
+
+    def compute(texts: pa.Array) -> list:
+        encoder, tokens = _encoder(ranks, SPLIT_PATTERN), token_table(ranks)
+        decimals = [str(i).encode() for i in range(len(tokens))]
+        counts, ids_digests, text_digests = [], [], []
+        for text in texts:
+            ids = encoder.encode(text.as_py() or "")
+            decoded = hashlib.sha256()
+            for part in decode_stream(ids, tokens):
+                decoded.update(part.encode("utf-8"))
+            counts.append(len(ids))
+            ids_digests.append(hashlib.sha256(b" ".join([decimals[i] for i in ids.tolist()])).hexdigest())
+            text_digests.append(decoded.hexdigest())
+        return [pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
+
+    return add_text_columns(docs.select("doc_id", "text"), "text", "n_tokens bigint, ids_sha256 string, decoded_sha256 string", compute, keep=False)
 
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,6 +165,8 @@ def repeated_strings(docs: DataFrame, column: str = "text") -> DataFrame:
     texts = docs.select(F.xxhash64(column).alias("text_key"), F.col(column)).where(F.octet_length(column) >= WIDTH)
     runs = texts.mapInArrow(_runs, "anchor long, whole long, text_key long, start long, strings int")
     groups = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("x"), F.max("whole").alias("y")).where("n > 1")
+    # stored, so that a join with a very common anchor can be split up
+    groups = stored(groups, "anchors")
     shared = stored(runs.join(groups.select("anchor", (F.col("x") != F.col("y")).alias("mixed")), "anchor"), "shared-runs")
     place = ["text_key", "start", "strings"]
     mixed = shared.where("mixed")

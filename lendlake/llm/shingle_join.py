@@ -3,9 +3,10 @@
 Documents that agree on the smallest hashes of their shingles meet in a tile
 of like set sizes. There, bitmap signatures bound the overlap of two sets from
 above; only pairs that may still reach the threshold are compared exactly, on
-sorted arrays. Equal sets are one node from the start, each node is first
-compared with one other of its tile, and later only nodes that are not yet
-connected are, so a group of n copies costs about n comparisons, not n * n.
+sorted arrays. Equal sets are one node from the start. Each node is first compared
+with one other of its tile, then with its closest partners among those it is
+not connected with yet, and in the last round with all of these, so a group of
+n copies costs some multiple of n comparisons, not n * n.
 
 Two sets at the threshold miss each other in all of the ``KEYS`` hash keys
 with a probability of about 4e-12; for closer sets it is smaller still.
@@ -34,6 +35,8 @@ KEYS, HASHES = 48, 3
 BITMAP_BITS = 1024
 #: Nodes of a tile that one task compares at a time; larger tiles are dealt out in blocks.
 BLOCK_NODES = 2048
+#: Partners that each node of a tile is compared with, closest first, in one round after the other.
+PARTNERS = (1, 32, BLOCK_NODES)
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, KEYS * HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -125,8 +128,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long"), "shingle-links")
 
 
-def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of unconnected nodes that the bound lets through, tile by tile.
+def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of unconnected nodes that the bound lets through, tile by tile, the ``most`` closest for each node.
 
     Rows come sorted by tile (key, band, low, high): tile, node, root, n,
     block, bitmap. A tile of two different blocks pairs one with the other.
@@ -140,7 +143,10 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(len(node) - 1):
             rest = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((block[i + 1 :] != block[i]) if crossed else True))
             differing = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
-            rest = rest[reaches(np.minimum((n[rest] + n[i] - differing) // 2, np.minimum(n[rest], n[i])), n[rest], n[i])]
+            may = reaches(np.minimum((n[rest] + n[i] - differing) // 2, np.minimum(n[rest], n[i])), n[rest], n[i])
+            rest, differing = rest[may], differing[may]
+            if len(rest) > most:
+                rest = rest[np.argsort(differing, kind="stable")[:most]]
             left.append(np.minimum(node[rest], node[i]))
             right.append(np.maximum(node[rest], node[i]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (left, right)], names=["a", "b"]) if left else None
@@ -159,6 +165,23 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found
 
 
+def _open_pairs(tiles: DataFrame, roots: DataFrame, sets: DataFrame, most: int) -> DataFrame:
+    """Pairs to compare in tiles whose nodes are not all connected yet, dealt out in blocks of bounded size."""
+    rooted = tiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    unjoined = rooted.groupBy("key", "band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x <> y")
+    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
+    dealt = (
+        rooted.join(unjoined.select("key", "band", blocks.alias("blocks")), ["key", "band"])
+        .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        .join(sets.select("node", "bitmap"), "node")
+        .select("key", "band", "low", "high", "node", "root", "n", "block", "bitmap")
+    )
+    tile = ["key", "band", "low", "high"]
+    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(lambda batches: _tile_pairs(batches, most), "a long, b long").distinct()
+
+
 def shingle_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -185,22 +208,14 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -
     first = tiles.join(centre, ["key", "band"]).where("node <> b").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b"))
     stars = components(_verified(first, sets))
 
-    # tiles whose nodes are not all connected yet, in blocks of bounded size
-    rooted = tiles.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_tiles = rooted.groupBy("key", "band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x <> y")
-    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
-    dealt = (
-        rooted.join(open_tiles.select("key", "band", blocks.alias("blocks")), ["key", "band"])
-        .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .join(sets.select("node", "bitmap"), "node")
-        .select("key", "band", "low", "high", "node", "root", "n", "block", "bitmap")
-    )
-    tile = ["key", "band", "low", "high"]
-    pairs = dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_tile_pairs, "a long, b long").distinct()
-    links = _verified(pairs, sets)
-    roots = components(links.union(stars.select("node", "root"))) if links.take(1) else stars
+    roots = stars
+    for most in PARTNERS:
+        pairs = stored(_open_pairs(tiles, roots, sets, most), "tile-pairs")
+        if not pairs.take(1):
+            break
+        links = _verified(pairs, sets)
+        if links.take(1):
+            roots = components(links.union(roots.select("node", "root")))
 
     grouped = signed.select("id", "node", "n").join(roots, "node", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
