@@ -9,9 +9,10 @@ blank lines are skipped.
 The parse stays inside Spark's JVM:
 
 1. ``regexp_extract_all`` splits the text into records with a pattern that
-   treats quoted runs as opaque, so a line break inside quotes does not end a
-   record (the pattern is possessive, so it never backtracks);
-2. ``from_csv`` splits each record into fields (RFC 4180 quoting);
+   treats quoted fields as opaque, so a line break inside quotes does not end
+   a record (the pattern is possessive, so it never backtracks). Only a quote
+   at the start of a field opens a quoted one;
+2. a second pattern splits each record into its fields, however many;
 3. fields are matched to columns by the file's own header, short records
    are padded with NULL, and the empty field and the usual NA tokens become
    NULL. Every other value is kept as exact text, spaces included.
@@ -40,17 +41,19 @@ NA_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# One record: quoted runs (which may hold line breaks) or runs of other
-# characters up to the end of the line.
-_RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
-MAX_FIELDS = 64
-_FIELDS_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
+# One field: a quoted run that ends where the field ends, or text without
+# commas, in which quotes are ordinary characters.
+_QUOTED = r'"(?:[^"]++|"")*+"(?=,|\r?\n|\r?$)'
+_RECORD = rf"(?:{_QUOTED}|[^,\n]*+)(?:,(?:{_QUOTED}|[^,\n]*+))*+"
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 
 def _fields(text: Column) -> Column:
-    parsed = F.from_csv(text, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    """The fields of one record, as many as it has."""
+    bare = lambda f: F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    ).otherwise(f)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1)), bare)
 
 
 def parse_extracts(files: DataFrame, columns: list[str] = EXTRACT_COLUMNS) -> DataFrame:

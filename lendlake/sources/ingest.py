@@ -1,17 +1,16 @@
 """Loading CSV extracts into the raw loan table, restartably.
 
-Files are taken in delivery order (``arrived_at``, then ``file_name``) and
-grouped into units of consecutive files. Each unit is parsed and written by
-one Spark job into its own attempt folder of the table version; a unit counts
-once an attempt has committed. A load that is stopped at any point - between
-units or in the middle of one - is resumed by running it again: committed
-units are skipped and the others are written again, so every record ends up
-in the table exactly once.
+Files that the table doesn't hold yet are taken in delivery order
+(``arrived_at``, then ``file_name``) and grouped into units of consecutive
+files. Each unit is parsed and written by one Spark job into its own attempt
+folder of the table version; a unit counts once an attempt has committed. A
+file counts as loaded when a committed unit has its records, so running a load
+again - after a stop, or when more files have arrived, late ones included -
+adds exactly the files that are missing.
 
 Every record gets a source-order number when it is loaded:
-``row_seq = base + file_position x 2^20 + rec_no``, where ``file_position``
-is the file's place in delivery order among all files of the load. Numbers
-therefore depend only on the input, not on when or how often the load ran.
+``row_seq = base + file_position x 2^32 + rec_no``, where ``file_position``
+goes on from the files loaded before. A number never changes afterwards.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from lendlake.sources.csv_extracts import EXTRACT_COLUMNS, parse_extracts
 from lendlake.sources.store import TableStore
 
 RAW_TABLE = "raw_loan_data"
-RECORDS_PER_FILE = 1 << 20
+RECORDS_PER_FILE = 1 << 32
 DEFAULT_FILES_PER_UNIT = 256
 
 
@@ -50,26 +49,27 @@ def load_extracts(
 
     ``resume=False`` starts a new version (the first batch replaces the
     table, later batches append to it); ``resume=True`` continues the newest
-    version, skipping the units it already holds. ``max_units`` stops after
+    version, skipping the files it already holds. ``max_units`` stops after
     that many newly written units (a planned stop). ``version`` names the
     version to continue explicitly.
     """
-    positioned = _positions(files).withColumn(
-        "unit", F.floor((F.col("file_position") - 1) / F.lit(files_per_unit)).cast("bigint")
-    ).persist()
-    n_files = positioned.count()
-    n_units = max(1, math.ceil(n_files / files_per_unit)) if n_files else 0
-    if max_units is not None and max_units <= 0:
-        n_units = 0
     if version is None:
         versions = store.versions(table)
         version = versions[-1] if resume and versions else store.new_version(table)
     done = store.committed_units(version)
-    written = 0
-    for u in range(n_units):
-        key = f"{u:08d}"
-        if key in done:
-            continue
+    first_unit, first_position = max((int(u) + 1 for u in done), default=0), 0
+    if done:
+        loaded = store.read(table, version)
+        files = files.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
+        last = loaded.agg(F.max("row_seq")).first()[0]
+        first_position = max(0, (last - row_seq_base) // RECORDS_PER_FILE) if last is not None else 0
+    positioned = _positions(files).withColumn(
+        "unit", F.floor((F.col("file_position") - 1) / F.lit(files_per_unit)).cast("bigint")
+    ).withColumn("file_position", F.col("file_position") + F.lit(first_position)).persist()
+    n_files = positioned.count()
+    n_units = math.ceil(n_files / files_per_unit)
+    for u in range(n_units if max_units is None else min(n_units, max_units)):
+        key = f"{first_unit + u:08d}"
         members = positioned.where(F.col("unit") == u).select("file_name", "file_position")
         # at most files_per_unit names: the scan reads only this unit's files
         names = [r["file_name"] for r in members.select("file_name").collect()]
@@ -79,7 +79,7 @@ def load_extracts(
             .join(F.broadcast(members), "file_name")
         )
         records = parse_extracts(batch)
-        seq = F.lit(int(row_seq_base)) + F.col("file_position") * F.lit(RECORDS_PER_FILE) + F.col("rec_no")
+        seq = F.lit(int(row_seq_base)) + F.col("file_position").cast("long") * F.lit(RECORDS_PER_FILE) + F.col("rec_no")
         checked = F.assert_true(F.col("rec_no") < F.lit(RECORDS_PER_FILE), "extract has too many records")
         out = records.select(
             F.when(checked.isNull(), seq).alias("row_seq"),
@@ -90,9 +90,6 @@ def load_extracts(
             *EXTRACT_COLUMNS,
         )
         store.write_unit(version, key, out)
-        written += 1
-        if max_units is not None and written >= max_units:
-            break
     positioned.unpersist()
     return version
 

@@ -152,3 +152,18 @@ def test_parquet_and_catalog_round_trip(spark, small_dir):
     assert sorted(map(tuple, read_source(spark, out).collect())) == sorted(map(tuple, scores.collect()))
     replace_target(scores.limit(7), "lendlake_roundtrip_scores")
     assert read_source(spark, "lendlake_roundtrip_scores").count() == 7
+
+
+def test_files_that_arrive_later_are_loaded(spark, tmp_path):
+    """Later files, one of them with an earlier arrival time, join a table loaded before; none is stored twice."""
+    # file contents made up for this test: 75 columns, a bare quote, a quoted line break
+    header = ",".join([*(f"x{i}" for i in range(70)), "purpose", "id", "title", "desc", "term"])
+    row = lambda i: "," * 70 + f'car,{i},5" pipe,"a ""b"",\nc",x'
+    rows = [(f"f{i}", f"2020-01-0{day}", f"{header}\r\n{row(i)}\r\n\r\n{row(i + 10)}") for i, day in ((1, 3), (2, 5), (3, 1))]
+    files = spark.createDataFrame(rows, "file_name string, arrived_at string, content string")
+    store = TableStore(spark, str(tmp_path))
+    for known in (["f1"], ["f1", "f2"], ["f1", "f2", "f3"], ["f1", "f2", "f3"]):
+        ing.load_extracts(spark, files.where(files.file_name.isin(known)), store, resume=True)
+    loaded = store.read(ing.RAW_TABLE).select("file_name", "rec_no", "purpose", "id", "title", "desc", "term").collect()
+    assert sorted(map(tuple, loaded)) == [(f"f{i}", n, "car", str(i + 10 * (n - 1)), '5" pipe', 'a "b",\nc', "x") for i in (1, 2, 3) for n in (1, 2)]
+    assert store.read(ing.RAW_TABLE).select("row_seq").distinct().count() == 6
