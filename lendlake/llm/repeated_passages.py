@@ -97,6 +97,8 @@ def _strings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _grouped(group: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split groups by a digit; returns the members that are not alone and their new groups."""
+    if not len(group):  # every string has left the sort already
+        return np.zeros(0, np.int64), group
     key = mix(group * np.uint64(0x9E3779B97F4A7C15) + digit)
     order = np.argsort(key, kind="stable")
     same = key[order][1:] == key[order][:-1]
