@@ -62,10 +62,10 @@ def test_repeated_strings_go(monkeypatch, docs, texts, group_runs):
 def test_passages_shorter_than_a_string_stay(spark):
     draw = random.Random(8)
     some = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
-    short = [some(repeated_passages.WIDTH - 20) for _ in range(4)]
-    docs = spark.createDataFrame([(k, some(150) + short[k % 4] + some(150)) for k in range(12)], "doc_id long, text string")
+    short = some(60)
+    docs = spark.createDataFrame([(k, some(220) + short + some(220)) for k in range(60)], "doc_id long, text string")
     got = repeated_passages.without_repeats(docs).select("n_bytes", "n_removed", "n_spans").distinct().collect()
-    assert [tuple(r) for r in got] == [(280 + repeated_passages.WIDTH, 0, 0)]
+    assert [tuple(r) for r in got] == [(500, 0, 0)]
 
 
 def brute_groups(texts):
