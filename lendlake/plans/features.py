@@ -249,8 +249,8 @@ def rupee_columns(raw: DataFrame) -> DataFrame:
     """
     from lendlake.functions import format_rupees, to_decimal
 
-    months = F.regexp_extract("term", "([0-9]+)", 1).try_cast("decimal(6,0)")
-    exact_interest = to_decimal("installment", 18, 6) * months - to_decimal("loan_amnt", 18, 6)
+    months = F.regexp_extract("term", "([0-9]+)", 1).try_cast("decimal(10,0)")
+    exact_interest = to_decimal("installment", 27, 6) * months - to_decimal("loan_amnt", 27, 6)
     return raw.select(
         "row_seq",
         format_rupees(exact_interest, 0).alias("interest_inr"),

@@ -71,7 +71,7 @@ def model_terms(candidates: DataFrame, params: FundingParams) -> DataFrame:
     """Candidates with a, p, v, m, the exact-decimal constraint terms and the eligibility flag."""
     p = adjusted_pd("prob_default", "purpose", params.retained_risk, params.msme_purposes)
     m = is_msme("purpose", params.msme_purposes)
-    a_dec = F.col("loan_amnt").cast(_AMT_DEC)
+    a_dec = F.col("loan_amnt").try_cast(_AMT_DEC)
     raw = F.col("prob_default").cast(_PD_DEC)
     p_dec = F.when(m, (raw * F.lit(params.retained_risk).cast(_PD_DEC)).cast(_PD_DEC)).otherwise(raw)
     v = risk_adjusted_profit("expected_interest", p)
@@ -86,7 +86,11 @@ def model_terms(candidates: DataFrame, params: FundingParams) -> DataFrame:
             "quota_dec"
         ),
         a_dec.alias("a_dec"),
-        (F.col("expected_interest").isNotNull() & (F.col("loan_amnt") > 0) & p.isNotNull()).alias("eligible"),
+        (
+            F.col("expected_interest").isNotNull() & (F.col("loan_amnt") > 0) & p.isNotNull()
+            # amounts too large for the exact sums can't be funded
+            & a_dec.isNotNull() & v.try_cast(_PROFIT_DEC).isNotNull()
+        ).alias("eligible"),
     )
 
 

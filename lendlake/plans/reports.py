@@ -189,7 +189,7 @@ def approved_ledger(results: DataFrame) -> DataFrame:
 
 def exact_terms(results: DataFrame, params: FundingParams) -> DataFrame:
     """The model terms as exact decimals, for constraint checks."""
-    a = F.col("loan_amnt").cast(_AMT_DEC)
+    a = F.col("loan_amnt").try_cast(_AMT_DEC)
     raw_pd = F.col("prob_default").cast(_PD_DEC)
     m = is_msme("purpose", params.msme_purposes)
     p = F.when(m, raw_pd * F.lit(params.retained_risk).cast(_FRAC_DEC)).otherwise(raw_pd)
@@ -220,7 +220,7 @@ def constraint_totals(results: DataFrame, params: FundingParams) -> DataFrame:
         F.sum("a_dec").alias("cap"),
         F.sum("risk_dec").alias("risk"),
         F.sum("quota_dec").alias("quota"),
-        F.count_if(F.col("expected_interest").isNull() | ~(F.col("loan_amnt") > 0)).alias("bad"),
+        F.count_if(F.col("expected_interest").isNull() | ~(F.col("loan_amnt") > 0) | F.col("a_dec").isNull()).alias("bad"),
     )
     zero = F.lit(0)
     cap = F.coalesce(F.col("cap"), zero.cast(_AMT_DEC))

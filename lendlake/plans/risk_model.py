@@ -15,6 +15,7 @@ coefficients, category names) reach the driver.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -360,6 +361,8 @@ def fit_logistic_newton(rows: DataFrame, cols: list[str], max_iter: int = 100, t
         w, b, obj, grad, hess = w_new, b_new, obj_new, grad_new, hess_new
         if moved < tol:
             break
+    else:
+        warnings.warn(f"the logistic fit did not converge in {max_iter} steps", stacklevel=2)
     return LogisticFit(list(cols), [float(x) for x in w], float(b), it)
 
 
@@ -395,7 +398,7 @@ def fit_model(prep: "Preparation", rows: DataFrame, solver: str = "newton",
         prepared.unpersist()
         return fit
     standardized = prep.standardized(rows).persist()
-    fit = fit_logistic_newton(standardized, prep.kept, max_iter=min(max_iter, 100))
+    fit = fit_logistic_newton(standardized, prep.kept, max_iter=max_iter)
     standardized.unpersist()
     return fit
 
@@ -476,7 +479,8 @@ def binned_auc(scored: DataFrame, score: str = "prob_default", label: str = LABE
     )
     probs = [i / n_bins for i in range(1, n_bins)]
     edges = s.approxQuantile("s", probs, 1.0 / (4 * n_bins)) if probs else []
-    splits = [float("-inf")] + sorted(set(e for e in edges if e is not None)) + [float("inf")]
+    # without any score there is no edge, but a binning needs one
+    splits = [float("-inf"), *(sorted(set(edges)) or [0.0]), float("inf")]
     binned = Bucketizer(splits=splits, inputCol="s", outputCol="b").transform(s)
     per_bin = binned.groupBy("b").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
@@ -582,7 +586,7 @@ def out_of_fold_scores(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int =
             fit = mllib_as_fit(fit_logistic_mllib(vec.select("label", "features"), None, max_iter), prep.kept)
         else:
             # folds share most of their rows, so each fit starts from the previous optimum
-            fit = fit_logistic_newton(train, prep.kept, max_iter=min(max_iter, 100), start=previous)
+            fit = fit_logistic_newton(train, prep.kept, max_iter=max_iter, start=previous)
             previous = fit
         parts.append(standardized.where(F.col("fold") == f).select("loan_id", fit.probability().alias("prob_default")))
     out = parts[0]

@@ -6,6 +6,7 @@ import pytest
 from conftest import assert_matches_sql, duck, rows_of
 
 from lendlake import jobs
+from lendlake.plans import features
 from lendlake.plans import features_sql as sql
 
 CASES = [
@@ -81,3 +82,10 @@ def test_feature_table_is_replaced(spark, small_dir):
     second = jobs.build_loan_features(spark, small_dir)
     assert first.count() == second.count()
     assert second.columns[0] == "loan_id" and second.columns[-1] == "purpose"
+
+
+def test_rupee_text_of_large_amounts(spark):
+    rows = [(1, " 36 months", "2000000000000", "1000000000000"), (2, " 12345678 months", "1", "0")]
+    raw = spark.createDataFrame(rows, "row_seq long, term string, installment string, loan_amnt string")
+    got = {r.row_seq: r.interest_inr for r in features.rupee_columns(raw).collect()}
+    assert got == {1: "7,10,00,00,00,00,000", 2: "1,23,45,678"}

@@ -81,6 +81,11 @@ def test_exact_auc_with_ties(spark):
     assert rm.exact_auc(empty).collect()[0].auc is None
 
 
+def test_binned_auc_without_scores(spark):
+    empty = spark.createDataFrame([], "prob_default double, is_default int")
+    assert tuple(rm.binned_auc(empty).first()) == (0, 0, None)
+
+
 def test_holdout_auc_matches_sql_and_brute_force(spark, small_dir):
     assert_matches_sql(jobs.holdout_auc(spark, small_dir), duck(small_dir), sql.HOLDOUT_AUC_SQL)
     f = jobs.loan_features(spark, small_dir).select("loan_id", "is_default")

@@ -74,6 +74,17 @@ def test_ineligible_rows_never_approved(spark):
     assert flags["N1"] == 0 and flags["N2"] == 0 and len(flags) == 10
 
 
+def test_huge_amounts_are_not_eligible(spark):
+    # an amount made up to exceed every exact sum
+    rows = [*EIGHT, ("L9", 1e19, "car", 1e18, 0.01)]
+    params = FundingParams(capital_limit=30000.0)
+    decisions, chosen = opt.select_loans(spark.createDataFrame(rows, SCHEMA), params)
+    assert (chosen.n_candidates, chosen.n_eligible) == (9, 8)
+    assert decisions.where("loan_id = 'L9' and approved = 0").count() == 1
+    approved = spark.createDataFrame([(*rows[-1], 1)], SCHEMA + ", approved int")
+    assert not constraint_totals(approved, params).first().valid
+
+
 def test_larger_book_is_valid_and_near_bound(spark, small_dir):
     from lendlake import jobs
 
