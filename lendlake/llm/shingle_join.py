@@ -4,9 +4,9 @@ Documents that agree on the smallest hashes of their shingles meet in a tile
 of like set sizes. There, bitmap signatures bound the overlap of two sets from
 above; only pairs that may still reach the threshold are compared exactly, on
 sorted arrays. Equal sets are one node from the start. Each node is first compared
-with one other of its tile, then with its closest partners among those it is
-not connected with yet, and in the last round with all of these, so a group of
-n copies costs some multiple of n comparisons, not n * n.
+with one other of its tile, then in a few tiles with its closest partners among
+those it is not connected with yet, and in the last round in every tile with all
+of these, so a group of n copies costs some multiple of n comparisons, not n * n.
 
 Two sets at the threshold miss each other in all of the ``KEYS`` hash keys
 with a probability of about 4e-12; for closer sets it is smaller still.
@@ -35,8 +35,10 @@ KEYS, HASHES = 48, 3
 BITMAP_BITS = 1024
 #: Nodes of a tile that one task compares at a time; larger tiles are dealt out in blocks.
 BLOCK_NODES = 2048
-#: Partners that each node of a tile is compared with, closest first, in one round after the other.
-PARTNERS = (1, 32, BLOCK_NODES)
+#: Rounds of comparisons: keys of each set whose tiles take part, and partners of each node in a tile, closest first.
+ROUNDS = ((4, 1), (4, 32), (KEYS, BLOCK_NODES))
+#: Keys that tell whether two nodes have met in the tile of an earlier one.
+LEADING = 8
 
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, KEYS * HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -131,17 +133,23 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Pairs of unconnected nodes that the bound lets through, tile by tile, the ``most`` closest for each node.
 
-    Rows come sorted by tile (key, band, low, high): tile, node, root, n,
-    block, bitmap. A tile of two different blocks pairs one with the other.
+    Rows come sorted by tile (key, band, low, high): tile, slot, below, node,
+    root, n, block, bitmap, leading. A tile of two different blocks pairs one
+    with the other. Two nodes that share several tiles are paired in one of
+    them: that of the larger one's own band and of their first common key, as
+    far as the leading keys show it.
     """
 
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         node, root, n, block = (rows.column(k).to_numpy() for k in ("node", "root", "n", "block"))
         bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
+        own = ~rows.column("below").to_numpy()
+        leading = rows.column("leading").combine_chunks().flatten().to_numpy().reshape(len(node), -1)[:, : rows.column("slot")[0].as_py()]
         crossed = rows.column("low")[0].as_py() != rows.column("high")[0].as_py()
         left, right = [], []
         for i in range(len(node) - 1):
-            rest = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & ((block[i + 1 :] != block[i]) if crossed else True))
+            rest = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & (own[i + 1 :] | own[i]) & ((block[i + 1 :] != block[i]) if crossed else True))
+            rest = rest[~(leading[rest] == leading[i]).any(1)]
             differing = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
             may = reaches(np.minimum((n[rest] + n[i] - differing) // 2, np.minimum(n[rest], n[i])), n[rest], n[i])
             rest, differing = rest[may], differing[may]
@@ -168,15 +176,15 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
 def _open_pairs(tiles: DataFrame, roots: DataFrame, sets: DataFrame, most: int) -> DataFrame:
     """Pairs to compare in tiles whose nodes are not all connected yet, dealt out in blocks of bounded size."""
     rooted = tiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    unjoined = rooted.groupBy("key", "band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x <> y")
+    unjoined = rooted.groupBy("key", "band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.bool_and("below").alias("all_below"), F.count("*").alias("size")).where("x <> y and not all_below")
     blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
     dealt = (
         rooted.join(unjoined.select("key", "band", blocks.alias("blocks")), ["key", "band"])
         .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .join(sets.select("node", "bitmap"), "node")
-        .select("key", "band", "low", "high", "node", "root", "n", "block", "bitmap")
+        .join(sets.select("node", "bitmap", "leading"), "node")
+        .select("key", "band", "low", "high", "slot", "below", "node", "root", "n", "block", "bitmap", "leading")
     )
     tile = ["key", "band", "low", "high"]
     return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(lambda batches: _tile_pairs(batches, most), "a long, b long").distinct()
@@ -194,14 +202,15 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -
     signed = stored(add_text_columns(rows, "text", "node bigint, n bigint, keys array<bigint>", _signatures, keep=False), "signatures")
 
     # keys that at least two different sets have, and the tiles that these sets meet in
-    keyed = signed.select(F.explode("keys").alias("key"), "node", "n")
+    keyed = signed.select(F.posexplode("keys").alias("slot", "key"), "node", "n")
     shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("key")
     band = F.floor(F.log(F.col("n")) / np.log(100 / PERCENT)).cast("int")
-    tiles = stored(keyed.join(shared, "key").distinct().select("key", F.explode(F.array(band, band + 1)).alias("band"), "node", "n"), "tiles")
+    own_and_next = F.posexplode(F.array(band, band + 1)).alias("step", "band")
+    tiles = stored(keyed.join(shared, "key").distinct().select("key", "slot", "node", "n", own_and_next).withColumn("below", F.col("step") > 0).drop("step"), "tiles")
 
     # the sets of these nodes, each from one of its texts
-    wanted = signed.join(tiles.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("text_key", "id")).alias("s")).select("node", "s.*")
-    texts = rows.join(wanted.withColumnRenamed("id", "_id"), "text_key").where("id <=> _id").select("node", "text")
+    wanted = signed.join(tiles.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("text_key", "id", F.slice("keys", 1, LEADING).alias("leading"))).alias("s")).select("node", "s.*")
+    texts = rows.join(wanted.withColumnRenamed("id", "_id"), "text_key").where("id <=> _id").select("node", "leading", "text")
     sets = stored(add_text_columns(texts, "text", "shingles binary, bitmap binary", _sets, keep=False).dropDuplicates(["node"]), "shingle-sets")
 
     centre = tiles.groupBy("key", "band").agg(F.min("node").alias("b"))
@@ -209,12 +218,9 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -
     stars = components(_verified(first, sets))
 
     roots = stars
-    for most in PARTNERS:
-        pairs = stored(_open_pairs(tiles, roots, sets, most), "tile-pairs")
-        if not pairs.take(1):
-            break
-        links = _verified(pairs, sets)
-        if links.take(1):
+    for keys, most in ROUNDS:
+        pairs = stored(_open_pairs(tiles.where(F.col("slot") < keys), roots, sets, most), "tile-pairs")
+        if pairs.take(1) and (links := _verified(pairs, sets)).take(1):
             roots = components(links.union(roots.select("node", "root")))
 
     grouped = signed.select("id", "node", "n").join(roots, "node", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
