@@ -4,9 +4,10 @@ A window with no partition key runs in a single task, and one keyed by a
 label runs in as many tasks as there are labels. ``running_totals`` spreads
 the work instead:
 
-1. Rows are placed in ordered buckets. Bucket boundaries are chosen from a
-   small, size-bounded sample of the (group, order) keys, so a heavily
-   repeated value of the first order key is still split by the later keys.
+1. Rows are range-partitioned by all (group, order) keys, so a heavily
+   repeated value of the first order key is still split by the later keys. The
+   partition number is the row's bucket; the bucketed rows are checkpointed, so
+   that every later step sees the same buckets and none computes the input again.
 2. Each bucket is totalled, and the few totals are accumulated into offsets.
 3. The running sum is computed inside each bucket with a window, and the
    bucket's offset is added.
@@ -24,30 +25,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# About two million rows per bucket window; at most 16,384 buckets, whose
-# boundaries come from a sample of at most 16 keys per bucket (262,144 keys
-# reach the driver at the very most).
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 16384
-SAMPLE_PER_BUCKET = 16
-_SEED = 7
-
-
-def _bucket_expr(keys: list[Column], boundaries: list[tuple], dtypes: list) -> Column:
-    """Number of boundaries that are <= the row's key, by binary search."""
-    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+from lendlake.session import shared_dir
 
-    def lit_struct(b):
-        return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, dtypes))])
-
-    def build(lo: int, hi: int) -> Column:
-        # boundaries[lo:hi] undecided; rows reaching here have lo boundaries below them
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < lit_struct(boundaries[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(boundaries))
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
 def running_totals(
@@ -77,7 +57,7 @@ def running_totals(
         *[sums[s].alias(t) for s, t in zip(sum_names, tmp_names)],
     )
     n = n_rows if n_rows is not None else keyed.count()
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
 
     ordering = [F.col(c) for c in key_names]
     if n_buckets == 1:
@@ -90,19 +70,8 @@ def running_totals(
         return out.drop(*key_names, *tmp_names)
 
     part_cols = group_by + key_names
-    dtypes = [keyed.schema[c].dataType for c in part_cols]
-    fraction = min(1.0, n_buckets * SAMPLE_PER_BUCKET / max(1, n))
-    sample = keyed.select(*part_cols).sample(False, fraction, _SEED).collect()
-    sample = sorted(tuple(r) for r in sample)
-    boundaries: list[tuple] = []
-    if sample:
-        step = len(sample) / n_buckets
-        for b in range(1, n_buckets):
-            cand = sample[min(len(sample) - 1, int(b * step))]
-            if not boundaries or cand > boundaries[-1]:
-                boundaries.append(cand)
-    bucket = _bucket_expr([F.col(c) for c in part_cols], boundaries, dtypes)
-    bucketed = keyed.withColumn("__bucket", bucket)
+    shared_dir(df.sparkSession)  # sets the checkpoint folder where the session has none yet
+    bucketed = keyed.repartitionByRange(n_buckets, *part_cols).withColumn("__bucket", F.spark_partition_id()).checkpoint()
 
     totals = bucketed.groupBy(*group_by, "__bucket").agg(
         *[F.sum(t).alias(t) for t in tmp_names]

@@ -179,23 +179,24 @@ def first_row_per_loan(raw: DataFrame) -> DataFrame:
 def duplicate_loan_ids(raw: DataFrame) -> DataFrame:
     """Ids on two or more raw rows, and whether all their copies agree.
 
+    Repeated ids are found from the ids alone; only their rows are compared.
     Copies agree when the smallest and the largest struct of their loan
     fields are equal (NULL equal to NULL); both are combined map-side, so the
     check is exact without collecting any group.
     """
     content = F.struct(*RAW_LOAN_FIELDS)
-    grouped = (
+    repeated = (
         raw.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("loan_id"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("row_seq").alias("first_row_seq"),
-            F.min(content).alias("__lo"),
-            F.max(content).alias("__hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("row_seq").alias("first_row_seq"))
         .where(F.col("n_rows") >= 2)
     )
-    return grouped.select(
+    compared = (
+        raw.join(repeated, F.col("id") == F.col("loan_id"))
+        .groupBy("loan_id", "n_rows", "first_row_seq")
+        .agg(F.min(content).alias("__lo"), F.max(content).alias("__hi"))
+    )
+    return compared.select(
         "loan_id", "n_rows", "first_row_seq", F.col("__lo").eqNullSafe(F.col("__hi")).alias("identical")
     )
 

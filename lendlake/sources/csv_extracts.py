@@ -18,12 +18,13 @@ The parse stays inside Spark's JVM:
    NULL. Every other value is kept as exact text, spaces included.
 
 A file is one value, so it is parsed by one task; files are spread over all
-tasks.
+tasks. ``read_csv_files`` reads the same columns from CSV files on disk, record
+by record, so a file of any size fits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Loan columns of an extract, in stored order.
@@ -88,3 +89,21 @@ def parse_extracts(files: DataFrame, columns: list[str] = EXTRACT_COLUMNS) -> Da
         raw = F.when(pos > 0, F.try_element_at(F.col("__f"), pos.cast("int")))
         out.append(F.when(raw.isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(raw).alias(c))
     return values.select(*keep, "rec_no", *out)
+
+
+def read_csv_files(spark: SparkSession, path: str, columns: list[str] = EXTRACT_COLUMNS, multiline: bool = True) -> DataFrame:
+    """Every record of the CSV file or folder ``path``: ``file_name`` and ``columns`` as text.
+
+    Columns are matched by header name; those that the header lacks are NULL,
+    and so are NA tokens. All files must have the same header: Spark raises an
+    error for one that differs. ``multiline=False`` lets many tasks share a
+    large file, for files without line breaks inside quotes.
+    """
+    options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False, "maxCharsPerColumn": -1}
+    # the header alone names the columns: no pass over the data to guess types
+    rows = spark.read.options(**options).csv(path)
+    value = lambda c: F.when(~F.col(f"`{c}`").isin(*NA_TOKENS), F.col(f"`{c}`"))
+    return rows.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        *[(value(c) if c in rows.columns else F.lit(None).cast("string")).alias(c) for c in columns],
+    )

@@ -12,7 +12,7 @@ import pytest
 
 from lendlake import jobs
 from lendlake.sources import ingest as ing
-from lendlake.sources.csv_extracts import EXTRACT_COLUMNS, NA_TOKENS, parse_extracts
+from lendlake.sources.csv_extracts import EXTRACT_COLUMNS, NA_TOKENS, parse_extracts, read_csv_files
 from lendlake.sources.store import TableStore
 from lendlake.streaming import feature_stream, ingest_stream
 
@@ -167,3 +167,17 @@ def test_files_that_arrive_later_are_loaded(spark, tmp_path):
     loaded = store.read(ing.RAW_TABLE).select("file_name", "rec_no", "purpose", "id", "title", "desc", "term").collect()
     assert sorted(map(tuple, loaded)) == [(f"f{i}", n, "car", str(i + 10 * (n - 1)), '5" pipe', 'a "b",\nc', "x") for i in (1, 2, 3) for n in (1, 2)]
     assert store.read(ing.RAW_TABLE).select("row_seq").distinct().count() == 6
+
+
+def test_csv_files_by_path(spark, tmp_path):
+    # made-up loans for the test: 75 columns, a stray quote, a quoted line break, doubled quotes, NA tokens
+    names = [f"extra_{i}" for i in range(71)] + ["desc", "id", "term", "purpose"]
+    filler = ",".join(["x"] * 71)
+    rows = ['5" pipe,1, 36 months,car', '"two\nlines, ""so""",2,NA,house', ",3,n/a,other"]
+    (tmp_path / "loans.csv").write_text("\n".join([",".join(names), *[f"{filler},{r}" for r in rows]]) + "\n")
+    got = read_csv_files(spark, str(tmp_path / "loans.csv"), ["id", "purpose", "desc", "term", "grade"])
+    assert sorted(map(tuple, got.collect())) == [
+        ("loans.csv", "1", "car", '5" pipe', " 36 months", None),
+        ("loans.csv", "2", "house", 'two\nlines, "so"', None, None),
+        ("loans.csv", "3", "other", None, None, None),
+    ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_matches_sql, duck
 
 from lendlake import jobs
@@ -165,6 +166,19 @@ def test_bucketed_running_totals_change_nothing(spark, small_dir, monkeypatch):
     assert again.n_pos == auc.n_pos and abs(again.auc - auc.auc) < 1e-12
 
 
+def test_running_totals_with_a_thousand_buckets(spark):
+    from lendlake.operators.ranking import running_totals
+
+    rows = spark.range(3000).select((F.col("id") % 2).alias("g"), "id", (F.col("id") % 7).alias("v"))
+    totals = running_totals(rows, ["id"], {"so_far": F.col("v")}, ["g"], rows_per_bucket=3)
+    assert len(totals._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+    expected, sums = {}, [0, 0]
+    for i in range(3000):
+        sums[i % 2] += i % 7
+        expected[i] = sums[i % 2]
+    assert {r.id: r.so_far for r in totals.collect()} == expected
+
+
 @pytest.mark.parametrize("name,query", [("one_hot_purpose", sql.ONE_HOT_PURPOSE_SQL),
                                         ("standardize_features", sql.STANDARDIZE_FEATURES_SQL)])
 def test_design_jobs_match_sql(spark, odd_dir, name, query):

@@ -128,3 +128,19 @@ def test_prefix_sums_over_many_buckets(spark, small_dir, monkeypatch):
     monkeypatch.setattr(ranking, "DEFAULT_ROWS_PER_BUCKET", 50)
     again = sorted(map(tuple, jobs.select_at_fixed_prices(spark, small_dir).collect()), key=repr)
     assert again == base
+
+
+def test_refused_selection_keeps_the_stored_table(spark, tmp_path):
+    # made-up loans for the test: one affordable, one far beyond the budget
+    from lendlake.params import FundingParams
+    from lendlake.plans.selection import DECISIONS_TABLE, store_decisions
+    from lendlake.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "tables"))
+    fields = "loan_id string, loan_amnt double, purpose string, expected_interest double, prob_default double, approved int"
+    loan = lambda key, amount: spark.createDataFrame([(key, amount, "small_business", 100.0, 0.05, 1)], fields)
+    kept, outcome = store_decisions(loan("a", 1000.0), FundingParams(), store)
+    assert outcome.status == "stored" and [r.loan_id for r in kept.collect()] == ["a"]
+    refused, outcome = store_decisions(loan("b", 1e12), FundingParams(), store)
+    assert outcome.status == "invalid" and outcome.stored_version is None and refused.count() == 0
+    assert [r.loan_id for r in store.read(DECISIONS_TABLE).collect()] == ["a"]
