@@ -35,8 +35,8 @@ KEYS, HASHES = 48, 3
 BITMAP_BITS = 1024
 #: Nodes of a tile that one task compares at a time; larger tiles are dealt out in blocks.
 BLOCK_NODES = 2048
-#: Rounds of comparisons: keys of each set whose tiles take part, and partners of each node in a tile, closest first.
-ROUNDS = ((4, 1), (4, 32), (KEYS, BLOCK_NODES))
+#: Rounds of comparisons: keys of each set whose tiles take part, and partners of each node in a tile, closest first (None: all).
+ROUNDS = ((4, 1), (4, 32), (KEYS, None))
 #: Keys that tell whether two nodes have met in the tile of an earlier one.
 LEADING = 8
 
@@ -130,8 +130,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long"), "shingle-links")
 
 
-def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of unconnected nodes that the bound lets through, tile by tile, the ``most`` closest for each node.
+def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
+    """Pairs of unconnected nodes that the bound lets through, tile by tile, all or the ``most`` closest for each node.
 
     Rows come sorted by tile (key, band, low, high): tile, slot, below, node,
     root, n, block, bitmap, leading. A tile of two different blocks pairs one
@@ -153,7 +153,7 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
             differing = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
             may = reaches(np.minimum((n[rest] + n[i] - differing) // 2, np.minimum(n[rest], n[i])), n[rest], n[i])
             rest, differing = rest[may], differing[may]
-            if len(rest) > most:
+            if most is not None and len(rest) > most:
                 rest = rest[np.argsort(differing, kind="stable")[:most]]
             left.append(np.minimum(node[rest], node[i]))
             right.append(np.maximum(node[rest], node[i]))
@@ -173,7 +173,7 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Rec
         yield found
 
 
-def _open_pairs(tiles: DataFrame, roots: DataFrame, sets: DataFrame, most: int) -> DataFrame:
+def _open_pairs(tiles: DataFrame, roots: DataFrame, sets: DataFrame, most: int | None) -> DataFrame:
     """Pairs to compare in tiles whose nodes are not all connected yet, dealt out in blocks of bounded size."""
     rooted = tiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     unjoined = rooted.groupBy("key", "band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.bool_and("below").alias("all_below"), F.count("*").alias("size")).where("x <> y and not all_below")

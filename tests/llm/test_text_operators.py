@@ -9,6 +9,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -91,6 +93,18 @@ def test_similar_documents_are_grouped(monkeypatch, docs, texts, block):
     assert Counter(map(tuple, shingle_join.shingle_groups(docs).collect())) == brute_groups(texts)
 
 
+def test_the_last_comparisons_leave_no_partner_out():
+    n = shingle_join.BLOCK_NODES + 60
+    same = lambda value, kind: pa.array([value] * n, kind)
+    node, zero = pa.array(np.arange(n)), same(0, pa.int64())
+    full = same(b"\xff" * (shingle_join.BITMAP_BITS // 8), pa.binary())
+    leading = pa.array(np.arange(n * shingle_join.LEADING).reshape(n, -1).tolist(), pa.list_(pa.int64()))
+    tile = {"key": zero, "band": zero, "low": zero, "high": zero, "slot": zero, "below": same(False, pa.bool_()), "node": node, "root": node}
+    tile |= {"n": same(9000, pa.int64()), "block": zero, "bitmap": full, "leading": leading}
+    _, most = shingle_join.ROUNDS[-1]
+    assert sum(b.num_rows for b in shingle_join._tile_pairs(iter([pa.RecordBatch.from_pydict(tile)]), most)) == n * (n - 1) // 2
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
