@@ -124,33 +124,50 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "t
     """``docs`` without the passages that benchmark windows cover; all else stays, every row too.
 
     A passage goes from the first letter of its first word to the end of its
-    last; NULL texts stay NULL. Columns keep their names and order.
+    last; NULL texts stay NULL. Columns keep their names and order. All blocks
+    of the benchmark are sought in the original text, which is cut once.
     """
 
-    def cut(windows: WindowSet):
-        def compute(texts: pa.Array) -> list:
-            out: list[str | None] = []
-            for lo, hi, data, offsets in text_slices(texts):
-                lowered = lower_ascii(data)
-                starts, ends, owner = word_bounds(lowered, offsets, ALNUM_WORDS)
-                keep, touched = np.ones(len(data), bool), set()
-                for a, b, _ in windows.matches(lowered, starts, ends, owner):
-                    keep[starts[a] : ends[b - 1]] = False
-                    touched.add(int(owner[a]))
-                for k in range(hi - lo):
-                    if k in touched:
-                        part = slice(offsets[k], offsets[k + 1])
-                        out.append(data[part][keep[part]].tobytes().decode("utf-8"))
+    def scan(windows: WindowSet, last: bool):
+        def compute(rows: pa.StructArray) -> list:
+            texts, gone = rows.field(0), rows.field(1).to_pylist()
+            for lo, _, data, offsets in text_slices(texts):
+                data = lower_ascii(data)
+                starts, ends, owner = word_bounds(data, offsets, ALNUM_WORDS)
+                for a, b, _ in windows.matches(data, starts, ends, owner):
+                    k = int(owner[a])
+                    spans, start, end = gone[lo + k], int(starts[a] - offsets[k]), int(ends[b - 1] - offsets[k])
+                    if spans and spans[-2] <= start <= spans[-1]:
+                        spans[-1] = max(spans[-1], end)
                     else:
-                        out.append(texts[lo + k].as_py())
-            return [pa.array(out, pa.string())]
+                        spans += [start, end]
+            if last:
+                return [pa.array([_without(text.as_py(), spans) for text, spans in zip(texts, gone)], pa.string())]
+            return [pa.StructArray.from_arrays([texts, pa.array(gone, pa.list_(pa.int32()))], names=["text", "gone"])]
 
         return compute
 
-    cleaned = docs
-    for block in benchmark_blocks(benchmark, block_bytes):
-        cleaned = add_text_columns(cleaned, column, f"`{column}` string", cut(WindowSet(block, width))).select(*[F.col(f"`{c}`") for c in docs.columns])
-    return cleaned
+    # between the scans, the column holds the text and the first and end bytes of the passages found so far
+    out = docs.withColumn(column, F.struct(F.col(f"`{column}`").alias("text"), F.array().cast("array<int>").alias("gone")))
+    blocks = benchmark_blocks(benchmark, block_bytes)
+    block = next(blocks, [])
+    while block is not None:
+        following = next(blocks, None)
+        kind = "string" if following is None else "struct<text: string, gone: array<int>>"
+        out = add_text_columns(out, column, f"`{column}` {kind}", scan(WindowSet(block, width), following is None))
+        block = following
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _without(text: str | None, spans: list[int]) -> str | None:
+    """``text`` without the bytes between each first and end in ``spans``."""
+    if not spans:
+        return text
+    data = np.frombuffer(text.encode(), np.uint8)
+    keep = np.ones(len(data), bool)
+    for start, end in zip(spans[::2], spans[1::2]):
+        keep[start:end] = False
+    return data[keep].tobytes().decode()
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

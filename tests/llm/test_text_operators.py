@@ -127,6 +127,16 @@ def test_benchmark_passages_are_found_and_cut(spark, texts):
     assert decontaminate.mark_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_passages_of_all_benchmark_blocks_are_cut_from_the_original_text(spark):
+    some = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    # made-up items: two overlap in the first text; the third stands in the second text only once the first item is cut out
+    items = spark.createDataFrame([(1, some(0, 15)), (2, some(8, 21)), (3, some(50, 60))], "item_id long, text string").coalesce(1)
+    docs = spark.createDataFrame([(1, f"a {some(0, 30)}"), (2, f"{some(50, 55)} {some(0, 15)} {some(55, 60)}")], "doc_id long, text string")
+    for block_bytes in (1 << 20, 1):
+        cut = decontaminate.remove_contamination(docs, items, block_bytes=block_bytes)
+        assert dict(map(tuple, cut.collect())) == {1: f"a  {some(21, 30)}", 2: f"{some(50, 55)}  {some(55, 60)}"}
+
+
 def test_document_counts(docs, texts):
     def counts(t):
         t = t or ""
