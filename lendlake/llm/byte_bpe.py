@@ -28,8 +28,8 @@ from lendlake.llm.text_columns import add_text_columns
 #: How texts are cut before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Transducer states, and encoded pieces, that a worker keeps before it starts afresh.
-STATE_LIMIT = 500_000
-PIECE_LIMIT = 300_000
+STATE_LIMIT = 60_000
+PIECE_LIMIT = 150_000
 DECODE_CHUNK = 1 << 16
 #: A rank above all others: no such merge.
 NEVER = 1 << 60
@@ -164,7 +164,7 @@ class MergeTransducer:
     def encode(self, piece: bytes) -> tuple[int, ...]:
         if len(self.states) > STATE_LIMIT:
             self.reset()
-        state, out, steps = 0, (), self.steps
+        state, out, steps = 0, [], self.steps
         for byte in piece:
             step = steps.get(state << 8 | byte)
             state, written = step if step is not None else self._step(state, byte)
@@ -174,7 +174,7 @@ class MergeTransducer:
         if rest is None:
             _, pending, back, _ = self.states[state]
             rest = self.rests[state] = self._tokens(pending, back, len(pending))
-        return out + rest
+        return (*out, *rest)
 
 
 class TextEncoder:
@@ -258,6 +258,26 @@ def decode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str
     return add_text_columns(df, column, f"`{into}` string", compute)
 
 
+def token_columns(df: DataFrame, ranks: dict[bytes, int], column: str = "text") -> DataFrame:
+    """``df`` with the token ``ids`` of each whole text, ``n_tokens``, and whether the ids give the text back (``round_trip``).
+
+    NULL texts have no tokens. Columns of ``df`` that have the name of a new one
+    are replaced. Each text is encoded and decoded in one go, by one worker.
+    """
+
+    def compute(texts: pa.Array) -> list:
+        encoder, tokens = _encoder(ranks, SPLIT_PATTERN), token_table(ranks)
+        offsets, rows, same = [0], [np.zeros(0, np.int32)], []
+        for text in texts:
+            text = text.as_py() or ""
+            rows.append(encoder.encode(text))
+            offsets.append(offsets[-1] + len(rows[-1]))
+            same.append("".join(decode_stream(rows[-1], tokens)) == text)
+        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(rows))), pa.array(np.diff(offsets).astype(np.int32)), pa.array(same, pa.bool_())]
+
+    return add_text_columns(df, column, "ids array<int>, n_tokens int, round_trip boolean", compute)
+
+
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: number of tokens, digest of the ids, digest of the text decoded from them.
 

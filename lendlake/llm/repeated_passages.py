@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.anchors import prefix_sums, range_hashes, window_anchors
 from lendlake.llm.storage import stored
 from lendlake.llm.text_arrays import mix, text_slices
-from lendlake.llm.text_columns import add_text_columns
+from lendlake.llm.text_columns import add_text_columns, lean
 
 WIDTH = 200
 GRAM = 40
@@ -165,7 +165,7 @@ def repeated_strings(docs: DataFrame, column: str = "text") -> DataFrame:
     make up one row. Texts shorter than a string have none.
     """
     texts = docs.select(F.xxhash64(column).alias("text_key"), F.col(column)).where(F.octet_length(column) >= WIDTH)
-    runs = texts.mapInArrow(_runs, "anchor long, whole long, text_key long, start long, strings int")
+    runs = texts.mapInArrow(lean(_runs), "anchor long, whole long, text_key long, start long, strings int")
     groups = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("x"), F.max("whole").alias("y")).where("n > 1")
     # stored, so that a join with a very common anchor can be split up
     groups = stored(groups, "anchors")
@@ -181,21 +181,26 @@ def repeated_strings(docs: DataFrame, column: str = "text") -> DataFrame:
     by_text = rest.groupBy("p.text_key").agg(F.collect_list(F.struct("anchor", "whole", "copies", "large", "p.start", "p.strings")).alias("runs"))
     packed = _packed(texts.select(F.col(column)), column)
     cut_fields = "anchor long, whole long, copies long, large boolean, text_key long, start long, bytes binary"
-    cut = stored(packed.join(by_text, "text_key").select("text_key", "packed", "runs").mapInArrow(_cut, cut_fields), "run-bytes")
-    small = cut.where("not large").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_runs, "text_key long, start long, strings int")
-    single = cut.where("large").dropDuplicates(["anchor", "whole"]).mapInArrow(_single_strings, "one long, two long, copies long, text_key long, start long")
+    cut = stored(packed.join(by_text, "text_key").select("text_key", "packed", "runs").mapInArrow(lean(_cut), cut_fields), "run-bytes")
+    small = cut.where("not large").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lean(_sorted_runs), "text_key long, start long, strings int")
+    single = cut.where("large").dropDuplicates(["anchor", "whole"]).mapInArrow(lean(_single_strings), "one long, two long, copies long, text_key long, start long")
     again = single.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
     large = single.where("copies = 1").join(again, ["one", "two"]).select("text_key", "start", F.lit(1).alias("strings"))
     return equal.union(small).union(large)
 
 
-def without_repeats(docs: DataFrame, column: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, column: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes that stay, ``kept``, instead of ``column``.
 
     Every byte inside a repeated ``WIDTH``-byte string goes, in all places
     where it stands, so both of two equal long texts end up empty. NULL counts
-    as empty; texts shorter than a string stay whole. All rows stay.
+    as empty; texts shorter than a string stay whole. All rows stay. With
+    ``whole_characters``, bytes of a character of which another part went go too,
+    so that ``kept`` is text. Columns of ``docs`` that have the name of a new one
+    are replaced, the others stay.
     """
+    added = ["n_bytes", "n_removed", "n_spans", "kept"]
+    others = [c for c in docs.columns if c != column and c not in added]
 
     def remove(both: pa.Array) -> list:
         sizes, removed, spans, kept = [], [], [], []
@@ -211,18 +216,16 @@ def without_repeats(docs: DataFrame, column: str = "text") -> DataFrame:
             sizes.append(len(text))
             removed.append(gone)
             spans.append(n)
-            kept.append(b"".join([*parts, text[end:]]))
+            rest = b"".join([*parts, text[end:]])
+            kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters else rest)
         return [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
 
     strings = repeated_strings(docs, column).groupBy("text_key").agg(F.collect_set(F.struct("start", "strings")).alias("strings"))
-    joined = _packed(docs, column).join(strings, "text_key", "left").withColumn("_both", F.struct("packed", "strings")).drop("packed", "strings", "text_key")
-    return add_text_columns(joined, "_both", "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", remove, keep=False)
-
-
-def kept_text(cleaned: DataFrame) -> DataFrame:
-    """``kept`` turned into ``text``; characters of which a removed passage took a part go too."""
-    decode = lambda kept: [pa.array([k.as_py().decode("utf-8", "ignore") if k.is_valid else None for k in kept], pa.string())]
-    return add_text_columns(cleaned, "kept", "text string", decode, keep=False)
+    # the other columns travel in one struct, so that their names can't clash with those needed here
+    rows = docs.select(F.struct(F.lit(0), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(others)]).alias("row"), F.col(f"`{column}`").alias("text"))
+    joined = _packed(rows, "text").join(strings, "text_key", "left").select("row", F.struct("packed", "strings").alias("both"))
+    cut = add_text_columns(joined, "both", "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", remove, keep=False)
+    return cut.select(*[F.col(f"row.c{k}").alias(c) for k, c in enumerate(others)], *added)
 
 
 def remove_document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.links import components
 from lendlake.llm.storage import stored
 from lendlake.llm.text_arrays import SPACED_WORDS, lower_ascii, mix, span_hashes, text_slices, window_hashes, word_bounds
-from lendlake.llm.text_columns import add_text_columns
+from lendlake.llm.text_columns import add_text_columns, lean
 
 WORDS = 5
 #: Least similarity of linked documents, in percent: 100 * intersection >= PERCENT * union.
@@ -127,7 +127,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long"), "shingle-links")
+    return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(lean(_linked), "a long, b long"), "shingle-links")
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
@@ -187,7 +187,7 @@ def _open_pairs(tiles: DataFrame, roots: DataFrame, sets: DataFrame, most: int |
         .select("key", "band", "low", "high", "slot", "below", "node", "root", "n", "block", "bitmap", "leading")
     )
     tile = ["key", "band", "low", "high"]
-    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(lambda batches: _tile_pairs(batches, most), "a long, b long").distinct()
+    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(lean(lambda batches: _tile_pairs(batches, most)), "a long, b long").distinct()
 
 
 def shingle_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:

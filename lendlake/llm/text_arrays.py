@@ -22,13 +22,13 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64; the table is kept and grown by doubling."""
+    """base**0 .. base**(n-1) modulo 2**64; tables of up to a million are kept and grown by doubling."""
     table = _powers.get(base)
     if table is None:
         table = np.ones(1, np.uint64)
     while len(table) < n:
         table = np.concatenate([table, table * np.uint64(pow(base, len(table), 1 << 64))])
-    if len(table) <= 1 << 22:
+    if len(table) <= 1 << 20:
         _powers[base] = table
     return table[:n]
 

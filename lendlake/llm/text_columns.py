@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,6 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def lean(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, but memory that it has freed goes back to the system when the task ends.
+
+    Spark keeps Python workers for later tasks. Without this, each of them
+    would hold on to as much as its largest task has ever needed.
+    """
+
+    def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+        if trim:
+            trim(0)
+
+    return freeing
+
+
 def add_text_columns(df: DataFrame, column: str, fields: str, compute: Callable[[pa.Array], list], keep: bool = True) -> DataFrame:
     """``df`` with the columns of the DDL string ``fields`` computed from ``column``.
 
@@ -30,4 +48,4 @@ def add_text_columns(df: DataFrame, column: str, fields: str, compute: Callable[
                 new = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(batch.column(at))]
                 yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *new], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(lean(run), schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.labelled import fold
 from lendlake.llm.text_arrays import lower_ascii, mix, text_slices
-from lendlake.llm.text_columns import add_text_columns
+from lendlake.llm.text_columns import add_text_columns, lean
 
 #: Lengths of the n-grams, in characters, and the number of hash buckets that they fall into.
 LENGTHS = (4, 5, 6)
@@ -82,7 +82,7 @@ def _gram_counts(rows: DataFrame) -> DataFrame:
         seen = np.flatnonzero(counts.sum(0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], names=["bucket", "clean", "toxic"])
 
-    summed = rows.mapInArrow(run, "bucket long, clean long, toxic long")
+    summed = rows.mapInArrow(lean(run), "bucket long, clean long, toxic long")
     return summed.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
