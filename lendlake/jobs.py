@@ -9,6 +9,9 @@ shared checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -300,15 +303,50 @@ def select_loans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _select_and_store(spark: SparkSession, folder: str, params: FundingParams, candidates: DataFrame, table: str) -> DataFrame:
+    """Select, store the decisions if they are valid, print the report with the time that it took."""
+    began = time.time()
+    cands = candidates.persist()
+    decisions, s = opt.select_loans(cands, params)
+    stored, outcome = sel.store_decisions(decisions, params, default_store(spark, folder), table)
+    report = sel.selection_report(stored if outcome.stored_version else decisions, params, s)
+    print(f"{report}; table {outcome.status}; {time.time() - began:.1f} s")
+    cands.unpersist()
+    return stored
+
+
 def select_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Select the base scenario's loans and store one decision per candidate."""
     params = base_params(spark, folder)
-    cands = base_candidates(spark, folder, params).persist()
-    decisions, s = opt.select_loans(cands, params)
-    decisions = decisions.persist()
-    stored, outcome = sel.store_decisions(decisions, params, default_store(spark, folder))
-    print(sel.selection_report(decisions, params, s) + f"; table {outcome.status}")
-    return stored
+    return _select_and_store(spark, folder, params, base_candidates(spark, folder, params), sel.DECISIONS_TABLE)
+
+
+def select_portfolio_whole_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Select among all eligible loans of the book under the base rules; stored in a table of its own."""
+    params = base_params(spark, folder).with_(candidate_limit=None)
+    joined = eligible_candidates(spark, folder).where(~F.isnan("loan_amnt") & ~F.isnan("prob_default"))
+    return _select_and_store(spark, folder, params, joined, "whole_book_decisions")
+
+
+def selection_gap_certificate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per funding scenario, a bound on the profit with its prices, and an allocation that nearly reaches it.
+
+    The shares of the loans that make up the allocations are stored in the
+    ``relaxation_weights`` table; each profit is summed from there.
+    """
+    store = default_store(spark, folder)
+    eligible = eligible_candidates(spark, folder).persist()
+    version, rows = store.new_version("relaxation_weights"), []
+    for p in scenarios_from_table(tables.funding_scenarios(spark, folder)):
+        write = partial(store.write_unit, version, f"{p.scenario_id:08d}")
+        relaxed = opt.gap_certificate(cand.hash_sample(eligible, p.candidate_limit), p, write)
+        rows.append((p.scenario_id, relaxed.upper_bound, *relaxed.prices))
+    eligible.unpersist()
+    bounds = spark.createDataFrame(rows, "scenario_id bigint, upper_bound double, price_capital double, price_risk double, price_quota double")
+    profits = store.read("relaxation_weights", version).groupBy("scenario_id").agg(F.sum("profit").alias("profit"))
+    return bounds.join(profits, "scenario_id", "left").select(
+        "scenario_id", F.coalesce("profit", F.lit(0.0)).alias("allocation_profit"), "upper_bound", "price_capital", "price_risk", "price_quota"
+    )
 
 
 def scenario_sweep_selection(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:

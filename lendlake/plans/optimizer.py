@@ -13,10 +13,8 @@ and for any capital price lam >= 0,
 bounds the best profit from above (weak duality; its minimum over
 lam, mu, nu >= 0 is the optimum of the continuous relaxation). The job
 
-1. minimises that bound over the three prices with a batched pattern search:
-   every pass evaluates a 7 x 7 x 7 grid of price points in one distributed
-   aggregation (each task reduces its rows to 343 sums with NumPy), moving
-   to the best point and shrinking the grid when the centre is best;
+1. finds the prices of the smallest bound, and an allocation that nearly reaches
+   it, in about ten passes (``lendlake.plans.relaxation``);
 2. ranks the loans by score at the best prices (and a few nearby prices) and
    keeps the most profitable prefix that satisfies all three constraints in
    exact decimals (distributed running totals; every prefix is checked,
@@ -32,26 +30,21 @@ Only prices, sums and at most ``k`` boundary loans reach the driver.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions import adjusted_pd, is_msme, risk_adjusted_profit
+from lendlake.functions import adjusted_pd
 from lendlake.operators.ranking import running_totals
 from lendlake.params import FundingParams
+from lendlake.plans.relaxation import Relaxation, allocation, solve_relaxation
+from lendlake.plans.reports import exact_terms
 
-_PD_DEC = "decimal(20,18)"
 _AMT_DEC = "decimal(24,6)"
 _PROFIT_DEC = "decimal(30,8)"
 REFINE_ITEMS = 16
-_GRID = np.array([-3.0, -2.0, -1.0, 0.0, 1.0, 2.0, 3.0])
-_SHRINK = 3.0
 
 
 @dataclass(frozen=True)
@@ -70,93 +63,20 @@ class Selection:
 def model_terms(candidates: DataFrame, params: FundingParams) -> DataFrame:
     """Candidates with a, p, v, m, the exact-decimal constraint terms and the eligibility flag."""
     p = adjusted_pd("prob_default", "purpose", params.retained_risk, params.msme_purposes)
-    m = is_msme("purpose", params.msme_purposes)
-    a_dec = F.col("loan_amnt").try_cast(_AMT_DEC)
-    raw = F.col("prob_default").cast(_PD_DEC)
-    p_dec = F.when(m, (raw * F.lit(params.retained_risk).cast(_PD_DEC)).cast(_PD_DEC)).otherwise(raw)
-    v = risk_adjusted_profit("expected_interest", p)
-    return candidates.select(
-        "*",
-        F.col("loan_amnt").cast("double").alias("a"),
-        p.alias("p"),
-        v.alias("v"),
-        m.alias("m"),
-        ((p_dec - F.lit(params.max_avg_pd).cast(_PD_DEC)) * a_dec).alias("risk_dec"),
-        ((F.lit(params.min_msme_frac).cast(_PD_DEC) - F.when(m, F.lit(1)).otherwise(F.lit(0))) * a_dec).alias(
-            "quota_dec"
-        ),
-        a_dec.alias("a_dec"),
-        (
-            F.col("expected_interest").isNotNull() & (F.col("loan_amnt") > 0) & p.isNotNull()
-            # amounts too large for the exact sums can't be funded
-            & a_dec.isNotNull() & v.try_cast(_PROFIT_DEC).isNotNull()
-        ).alias("eligible"),
-    )
+    terms = exact_terms(candidates, params)
+    fundable = F.col("expected_interest").isNotNull() & (F.col("loan_amnt") > 0) & p.isNotNull()
+    # amounts too large for the exact sums can't be funded
+    exact = F.col("a_dec").isNotNull() & F.col("v").try_cast(_PROFIT_DEC).isNotNull()
+    return terms.select("*", F.col("loan_amnt").cast("double").alias("a"), p.alias("p"), (fundable & exact).alias("eligible"))
 
 
 def score_expr(params: FundingParams, mu: float, nu: float):
     e = F.lit(params.min_msme_frac) - F.when(F.col("m"), F.lit(1.0)).otherwise(F.lit(0.0))
-    return F.col("v") / F.col("a") - F.lit(float(mu)) * (F.col("p") - F.lit(params.max_avg_pd)) - F.lit(
+    return F.try_divide("v", "a") - F.lit(float(mu)) * (F.col("p") - F.lit(params.max_avg_pd)) - F.lit(
         float(nu)
     ) * e
 
 
-# -- bound --------------------------------------------------------------------------------
-def _grid_sums(points: np.ndarray, params: FundingParams):
-    lam, mu, nu = points[:, 0], points[:, 1], points[:, 2]
-    P, Q = params.max_avg_pd, params.min_msme_frac
-
-    def run(batches):
-        acc = np.zeros(len(points))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            a = pdf["a"].to_numpy(dtype=float)
-            u = pdf["v"].to_numpy(dtype=float) / a
-            c = pdf["p"].to_numpy(dtype=float) - P
-            e = Q - pdf["m"].to_numpy(dtype=float)
-            r = u[:, None] - lam[None, :] - c[:, None] * mu[None, :] - e[:, None] * nu[None, :]
-            acc += (a[:, None] * np.maximum(r, 0.0)).sum(axis=0)
-        yield pd.DataFrame({"s": [acc.tolist()]})
-
-    return run
-
-
-def bound_values(eligible: DataFrame, params: FundingParams, points: np.ndarray) -> np.ndarray:
-    """The dual bound at each price point (lam, mu, nu), from one pass over the rows."""
-    rows = eligible.select("a", "v", "p", F.col("m").cast("double").alias("m"))
-    parts = rows.mapInPandas(_grid_sums(points, params), "s array<double>")
-    total = parts.select(Summarizer.sum(array_to_vector("s")).alias("t")).collect()[0]["t"]
-    sums = np.zeros(len(points)) if total is None else total.toArray()
-    return points[:, 0] * params.capital_limit + sums
-
-
-def minimise_bound(eligible: DataFrame, params: FundingParams, scale: tuple[float, float, float],
-                   max_passes: int = 200, rel_tol: float = 1e-8) -> tuple[float, np.ndarray]:
-    """Batched pattern search for the smallest dual bound over lam, mu, nu >= 0."""
-    center = np.zeros(3)
-    step = np.array(scale, dtype=float)
-    offsets = np.array([[i, j, k] for i in _GRID for j in _GRID for k in _GRID])
-    best = None
-    passes = 0
-    for passes in range(1, max_passes + 1):
-        pts = np.maximum(center[None, :] + offsets * step[None, :], 0.0)
-        pts = np.unique(pts, axis=0)
-        vals = bound_values(eligible, params, pts)
-        i = int(np.argmin(vals))
-        if best is None or vals[i] < best - 1e-12 * max(1.0, abs(best)):
-            moved = np.any(np.abs(pts[i] - center) > 0)
-            best, center = float(vals[i]), pts[i]
-            if not moved:
-                step /= _SHRINK
-        else:
-            step /= _SHRINK
-        if np.all(step <= rel_tol * np.maximum(np.array(scale), 1e-300)):
-            break
-    minimise_bound.last_passes = passes
-    return best, center
-
-
 # -- prefix selection -----------------------------------------------------------------------
 def ranked_prefixes(terms: DataFrame, params: FundingParams, mu: float, nu: float) -> DataFrame:
     """Eligible rows ranked by score (desc, then loan_id) with running constraint sums."""
@@ -234,39 +154,37 @@ def _enumerate_subsets(spark: SparkSession, items: list, base: tuple, params: Fu
 
 
 # -- the job --------------------------------------------------------------------------------
-def _scales(eligible: DataFrame, params: FundingParams) -> tuple[float, float, float]:
-    row = eligible.agg(
-        F.max(F.abs(F.col("v") / F.col("a"))).alias("u"),
-        F.max(F.abs(F.col("p") - F.lit(params.max_avg_pd))).alias("c"),
-    ).collect()[0]
-    u = float(row["u"] or 1.0) or 1.0
-    c = float(row["c"] or 1.0) or 1.0
-    e = max(params.min_msme_frac, 1.0 - params.min_msme_frac) or 1.0
-    return (u / 2.0, u / c / 2.0, u / e / 2.0)
+def _up_to(row) -> Column:
+    """Whether a loan ranks no later than ``row`` (score, loan_id)."""
+    if row is None:
+        return F.lit(False)
+    return (F.col("score") > F.lit(row["score"])) | ((F.col("score") == F.lit(row["score"])) & (F.col("loan_id") <= F.lit(row["loan_id"])))
 
 
 def select_loans(candidates: DataFrame, params: FundingParams, refine_items: int = REFINE_ITEMS):
-    """Choose loans to fund; returns (decisions per candidate, Selection summary)."""
+    """Choose loans to fund; returns (decisions per candidate, Selection summary).
+
+    The decision is an expression over each candidate's own row, so the result
+    needs no join, and nothing that the search has cached is left behind.
+    """
     spark = candidates.sparkSession
-    terms = model_terms(candidates, params).persist()
+    terms = model_terms(candidates, params).select("loan_id", "a", "v", "p", "m", "a_dec", "risk_dec", "quota_dec", "eligible").persist()
     counts = terms.agg(F.count(F.lit(1)).alias("n"), F.count_if("eligible").alias("ne")).collect()[0]
     n, ne = int(counts["n"]), int(counts["ne"])
-    eligible = terms.where(F.col("eligible")).select(
-        "loan_id", "a", "v", "p", "m", "a_dec", "risk_dec", "quota_dec"
-    )
+    eligible = terms.where(F.col("eligible"))
     if ne == 0:
-        decisions = terms.select(*candidates.columns, F.lit(0).alias("approved"))
+        terms.unpersist()
+        decisions = candidates.select("*", F.lit(0).alias("approved"))
         return decisions, Selection("optimal", n, 0, 0, 0.0, 0.0, 0.0, (0.0, 0.0, 0.0))
 
-    scale = _scales(eligible, params)
-    upper, prices = minimise_bound(eligible, params, scale)
-    upper = max(upper, 0.0)
-    lam, mu, nu = (float(x) for x in prices)
+    relaxed = solve_relaxation(eligible, params)
+    upper, (lam, mu, nu) = relaxed.upper_bound, relaxed.prices
 
     # best valid prefix over a few nearby price pairs
     best = None
+    nudge = relaxed.upper_bound / params.capital_limit * 1e-6 if params.capital_limit > 0 else 0.0
     for fm, fn in [(1.0, 1.0), (1.02, 1.0), (1.05, 1.05)]:
-        m_, n_ = mu * fm, nu * fn if nu > 0 else (0.0 if fn == 1.0 else 1e-6 * scale[2])
+        m_, n_ = mu * fm, nu * fn if nu > 0 else (0.0 if fn == 1.0 else nudge)
         prefixes = ranked_prefixes(eligible, params, m_, n_).persist()
         k, profit = best_prefix(prefixes, params)
         if best is None or profit > best[0]:
@@ -280,29 +198,22 @@ def select_loans(candidates: DataFrame, params: FundingParams, refine_items: int
     # refine: enumerate the loans nearest the cut (all of them when there are few)
     exhaustive = ne <= refine_items
     lo = 0 if exhaustive else max(0, k - refine_items // 2)
-    window = prefixes.where((F.col("rank") > lo) & (F.col("rank") <= lo + refine_items)).orderBy("rank")
-    items = [
-        r.asDict()
-        for r in window.select(
-            "loan_id", "a_dec", "risk_dec", "quota_dec", F.col("v").cast(_PROFIT_DEC).alias("v_dec")
-        ).collect()
-    ]
-    base_row = prefixes.where(F.col("rank") == lo).select("cum_cap", "cum_risk", "cum_quota", "cum_profit").collect()
-    base = tuple(base_row[0]) if base_row else (0, 0, 0, 0)
-    approved_ids_filter = F.col("rank") <= k
-    if items:
-        found = _enumerate_subsets(spark, items, base, params)
-        if found is not None and found[1] > profit:
-            mask, profit = found
-            chosen_window = {it["loan_id"] for j, it in enumerate(items) if mask >> j & 1}
-            approved_ids_filter = (F.col("rank") <= lo) | F.col("loan_id").isin(list(chosen_window))
-    chosen = prefixes.where(approved_ids_filter).select("loan_id", F.lit(1).alias("approved"))
-    decisions = (
-        terms.select(*candidates.columns)
-        .join(chosen, "loan_id", "left")
-        .select(*candidates.columns, F.coalesce(F.col("approved"), F.lit(0)).cast("int").alias("approved"))
-    )
-    n_approved = decisions.where(F.col("approved") == 1).count()
+    near = prefixes.where((F.col("rank") >= lo) & (F.col("rank") <= lo + refine_items) | (F.col("rank") == k)).withColumn("v_dec", F.col("v").cast(_PROFIT_DEC))
+    ranked = {r["rank"]: r.asDict() for r in near.collect()}
+    items = [ranked[i] for i in range(lo + 1, lo + refine_items + 1) if i in ranked]
+    base = tuple(ranked[lo][c] for c in ("cum_cap", "cum_risk", "cum_quota", "cum_profit")) if lo else (0, 0, 0, 0)
+    chosen, n_approved = _up_to(ranked.get(k)), k
+    found = _enumerate_subsets(spark, items, base, params) if items else None
+    if found is not None and found[1] > profit:
+        mask, profit = found
+        extra = [it["loan_id"] for j, it in enumerate(items) if mask >> j & 1]
+        chosen, n_approved = _up_to(ranked.get(lo)) | F.col("loan_id").isin(extra), lo + len(extra)
+    prefixes.unpersist()
+    terms.unpersist()
+
+    scored = model_terms(candidates, params).withColumn("score", score_expr(params, mu_b, nu_b))
+    approved = F.coalesce(F.col("eligible") & chosen, F.lit(False)).cast("int")
+    decisions = scored.select(*candidates.columns, approved.alias("approved"))
     gap = 0.0 if upper <= 0 else max(0.0, (upper - profit) / upper)
     status = "optimal" if exhaustive or gap <= 1e-12 else "feasible"
     if exhaustive:
@@ -314,11 +225,18 @@ def select_loans(candidates: DataFrame, params: FundingParams, refine_items: int
 
 def upper_bound(candidates: DataFrame, params: FundingParams) -> tuple[int, float]:
     """Number of eligible candidates and the optimum of the continuous relaxation."""
-    terms = model_terms(candidates, params)
-    eligible = terms.where(F.col("eligible")).select("a", "v", "p", "m").persist()
+    eligible = model_terms(candidates, params).where(F.col("eligible")).select("a", "v", "p", "m").persist()
     ne = eligible.count()
-    if ne == 0:
-        return 0, 0.0
-    value, _ = minimise_bound(eligible, params, _scales(eligible, params))
+    value = solve_relaxation(eligible, params).upper_bound if ne else 0.0
+    eligible.unpersist()
+    return ne, value
+
+
+def gap_certificate(candidates: DataFrame, params: FundingParams, write: Callable[[DataFrame], object]) -> Relaxation:
+    """The relaxation's two sides; ``write`` gets the weights (scenario_id, loan_id, weight, profit) of the allocation below."""
+    eligible = model_terms(candidates, params).where(F.col("eligible")).select("loan_id", "a", "v", "p", "m").persist()
+    relaxed = solve_relaxation(eligible, params)
+    weights = allocation(eligible, params, relaxed)
+    write(weights.select(F.lit(params.scenario_id).cast("bigint").alias("scenario_id"), "loan_id", "weight", (F.col("v") * F.col("weight")).alias("profit")))
     eligible.unpersist()
-    return ne, max(0.0, value)
+    return relaxed

@@ -192,7 +192,7 @@ def exact_terms(results: DataFrame, params: FundingParams) -> DataFrame:
     a = F.col("loan_amnt").try_cast(_AMT_DEC)
     raw_pd = F.col("prob_default").cast(_PD_DEC)
     m = is_msme("purpose", params.msme_purposes)
-    p = F.when(m, raw_pd * F.lit(params.retained_risk).cast(_FRAC_DEC)).otherwise(raw_pd)
+    p = F.when(m, (raw_pd * F.lit(params.retained_risk).cast(_FRAC_DEC)).cast(_PD_DEC)).otherwise(raw_pd)
     return results.select(
         "*",
         m.alias("m"),

@@ -34,7 +34,7 @@ class StoreOutcome:
     stored_version: str | None
 
 
-def store_decisions(results: DataFrame, params: FundingParams, store: TableStore) -> tuple[DataFrame, StoreOutcome]:
+def store_decisions(results: DataFrame, params: FundingParams, store: TableStore, table: str = DECISIONS_TABLE) -> tuple[DataFrame, StoreOutcome]:
     """Replace the decision table only when the approved set passes the constraint check.
 
     Returns the stored rows (no rows when the check fails, in which case the
@@ -44,9 +44,9 @@ def store_decisions(results: DataFrame, params: FundingParams, store: TableStore
     if not check["valid"]:
         outcome = StoreOutcome("invalid", float(check["profit"]), float(check["capital"]), None)
         return results.select(*RESULT_COLUMNS).limit(0), outcome
-    version = store.replace(DECISIONS_TABLE, results.select(*RESULT_COLUMNS))
+    version = store.replace(table, results.select(*RESULT_COLUMNS))
     outcome = StoreOutcome("stored", float(check["profit"]), float(check["capital"]), version)
-    return store.read(DECISIONS_TABLE, version), outcome
+    return store.read(table, version), outcome
 
 
 def selection_report(decisions: DataFrame, params: FundingParams, selection) -> str:
