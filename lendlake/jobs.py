@@ -20,10 +20,14 @@ from lendlake.params import FundingParams, scenario_by_name, scenarios_from_tabl
 from lendlake.plans import candidates as cand
 from lendlake.plans import features as feat
 from lendlake.plans import optimizer as opt
+from lendlake.plans import profits
 from lendlake.plans import risk_model as rm
 from lendlake.plans import selection as sel
+from lendlake.plans.reports import constraint_totals
 from lendlake.sources import ingest as ing
-from lendlake.sources import tables
+from lendlake.sources import book, tables
+from lendlake.sources.connectors import CatalogTables
+from lendlake.sources.csv_extracts import parse_extracts
 from lendlake.streaming import feature_stream, ingest_stream
 from lendlake.sources.store import default_store
 
@@ -274,6 +278,52 @@ def score_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     return rm.out_of_fold_scores(loan_features(spark, folder), sink=stored)
 
 
+def out_of_time_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue year: the default model of all earlier loans, measured on that year's."""
+    return rm.out_of_time_backtest(feat.dated_features(tables.loan_records(spark, folder)))
+
+
+def pd_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed defaults in ten equal risk bands per scoring model."""
+    return rm.pd_calibration(loan_features(spark, folder), tables.loan_scores(spark, folder))
+
+
+def profit_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per credit grade, the profit that the funding formula expects and what finished loans have earned."""
+    return profits.profit_backtest(tables.read_table(spark, folder, "loan_csv_drops"))
+
+
+def catalog_loan_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Features, scores and selection as named catalogue tables, and a list of their columns."""
+    catalog = CatalogTables(spark, f"{default_store(spark, folder).root}/catalog")
+    params = base_params(spark, folder)
+    catalog.replace("raw_loan_data", tables.loan_records(spark, folder))
+    catalog.replace("loan_features", feat.build_loan_features(catalog.read("raw_loan_data")))
+    rm.out_of_fold_scores(catalog.read("loan_features"), sink=partial(catalog.replace, "loan_predictions"))
+    joined = cand.join_scores(catalog.read("loan_features"), catalog.read("loan_predictions"))
+    candidates = cand.hash_sample(cand.eligible_candidates(joined), params.candidate_limit)
+    decisions, _ = opt.select_loans(candidates, params)
+    if constraint_totals(decisions, params).first()["valid"]:
+        catalog.replace("optimization_results", decisions)
+    return catalog.columns(["raw_loan_data", "loan_features", "loan_predictions", "optimization_results"])
+
+
+def save_default_model(spark: SparkSession, folder: str) -> None:
+    """Fit the default model on the loaded book and save it in the ``default_model`` table."""
+    fit, prep, rows = rm.full_fit(loan_features(spark, folder))
+    default_store(spark, folder).replace("default_model", rm.saved_model(spark, fit, prep))
+    rows.unpersist()
+
+
+def fund_new_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Score newly delivered loans with the saved default model and choose which of them to fund."""
+    save_default_model(spark, folder)
+    new = feat.new_loan_features(parse_extracts(tables.loan_csv_files(spark, folder)), tables.loan_records(spark, folder))
+    scored = rm.score_with_saved(new, default_store(spark, folder).read("default_model"))
+    candidates = cand.eligible_candidates(scored.select(*cand.CANDIDATE_COLUMNS))
+    return _select_and_store(spark, folder, base_params(spark, folder), candidates, "applicant_decisions")
+
+
 # -- selection ------------------------------------------------------------------
 def base_candidates(spark: SparkSession, folder: str, params: FundingParams | None = None) -> DataFrame:
     params = params or base_params(spark, folder)
@@ -382,12 +432,9 @@ def scenario_sweep_selection(spark: SparkSession, folder: str, parallel: int = 4
 
 
 # -- loading and streams ---------------------------------------------------------
-def _run_dir(spark: SparkSession, folder: str, name: str) -> str:
-    import time
-    import uuid
-
-    store = default_store(spark, folder)
-    return f"{store.root}/runs/{name}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _stream_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a stream keeps its output and progress; a later call goes on from there."""
+    return f"{default_store(spark, folder).root}/streams/{name}"
 
 
 def ingest_loan_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,27 +452,19 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_feature_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Append newly arrived extracts to the raw table and upsert their loans into loan_features.
+    """Append new raw rows and extracts to the loan book and bring loan_features up to date.
 
-    Extract records come after every loaded raw row in source order, so a
-    loan id that is already known keeps its features; only new ids are
-    added. Re-running on the same files changes nothing.
+    The table equals a rebuild from all rows: late files take their place in the
+    order of delivery, and running the job again on the same files changes nothing.
     """
     store = default_store(spark, folder)
-    raw = tables.loan_records(spark, folder)
-    base = (raw.agg(F.max("row_seq")).collect()[0][0] or 0) + 1
-    ing.load_extracts(spark, tables.loan_csv_files(spark, folder), store, table="loan_extracts",
-                      resume=store.exists("loan_extracts"), row_seq_base=int(base))
-    current = store.read("loan_features") if store.exists("loan_features") else feat.build_loan_features(raw)
-    extracts = store.read("loan_extracts")
-    added = feat.build_loan_features(extracts).join(current.select("loan_id"), "loan_id", "left_anti")
-    store.replace("loan_features", current.select(*feat.FEATURE_COLUMNS).unionByName(added))
-    return store.read("loan_features")
+    version = book.append_arrivals(tables.loan_records(spark, folder), tables.loan_csv_files(spark, folder), store)
+    return store.read("loan_features", store.replace("loan_features", feat.derive_features(book.first_rows(store, version))))
 
 
 def stream_ingest_loan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the CSV extracts into the raw table with exactly-once output."""
-    run = _run_dir(spark, folder, "extract_stream")
+    """Stream the CSV extracts that have arrived since the last call into the raw table, each exactly once."""
+    run = _stream_dir(spark, folder, "extracts")
     schema = tables.loan_csv_files(spark, folder).schema
     q = ingest_stream.start_extract_stream(spark, tables.stream_source(folder, tables.LOAN_CSV_FILES), schema,
                                            f"{run}/raw", f"{run}/checkpoint")
@@ -434,17 +473,19 @@ def stream_ingest_loan_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_row_stream(spark: SparkSession, folder: str) -> str:
-    run = _run_dir(spark, folder, "feature_stream")
+    run = _stream_dir(spark, folder, "first_rows")
     schema = tables.loan_records(spark, folder).schema
     q = feature_stream.start_first_row_stream(spark, tables.stream_source(folder, tables.LOAN_RECORDS), schema,
-                                              f"{run}/first_rows", f"{run}/checkpoint")
+                                              f"{run}/rows", f"{run}/checkpoint")
     q.awaitTermination()
-    return f"{run}/first_rows"
+    return f"{run}/rows"
 
 
 def stream_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep loan_features current while raw rows arrive as a stream."""
-    return feature_stream.current_features(spark, _first_row_stream(spark, folder))
+    """Take in the raw rows that have arrived since the last call and replace loan_features."""
+    store = default_store(spark, folder)
+    current = feature_stream.current_features(spark, _first_row_stream(spark, folder))
+    return store.read("loan_features", store.replace("loan_features", current))
 
 
 def stream_purpose_counts(spark: SparkSession, folder: str) -> DataFrame:

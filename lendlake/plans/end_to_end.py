@@ -9,7 +9,7 @@ into the dashboard's four figures in one long table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.params import FundingParams
@@ -19,10 +19,15 @@ from lendlake.plans import optimizer as opt
 from lendlake.plans import reports
 from lendlake.plans import risk_model as rm
 from lendlake.plans import selection as sel
-from lendlake.sources import ingest as ing
+from lendlake.sources import book
 from lendlake.sources.store import TableStore
 
 
+def _joined(separator: str, *columns: str) -> Column:
+    """The columns as one text; a NULL is an empty place, so the others keep theirs."""
+    return F.concat_ws(separator, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+
+
 def dashboard_figures(results: DataFrame, params: FundingParams) -> DataFrame:
     """figure, item, value, text: the KPI row, the allocation, the risk points and the ledger."""
     kpis = reports.executive_kpis(results, params)
@@ -37,11 +42,11 @@ def dashboard_figures(results: DataFrame, params: FundingParams) -> DataFrame:
     points = reports.risk_profit_points(results).select(
         F.lit("risk_points").alias("figure"), F.col("loan_id").alias("item"),
         F.col("prob_default").alias("value"),
-        F.concat_ws(";", F.col("expected_interest").cast("string"), F.col("approved").cast("string")).alias("text"),
+        _joined(";", "expected_interest", "approved").alias("text"),
     )
     ledger = reports.approved_ledger(results).select(
         F.lit("ledger").alias("figure"), F.col("loan_id").alias("item"), F.lit(None).cast("double").alias("value"),
-        F.concat_ws(" | ", "purpose", "amount_text", "interest_text", "pd_text").alias("text"),
+        _joined(" | ", "purpose", "amount_text", "interest_text", "pd_text").alias("text"),
     )
     return kpi_rows.unionByName(alloc).unionByName(points).unionByName(ledger)
 
@@ -49,12 +54,8 @@ def dashboard_figures(results: DataFrame, params: FundingParams) -> DataFrame:
 def end_to_end_decisions(spark: SparkSession, raw: DataFrame, extracts: DataFrame, params: FundingParams,
                          store: TableStore) -> DataFrame:
     """Raw rows and new extracts to stored features, scores, decisions and the summary row."""
-    base = (raw.agg(F.max("row_seq")).collect()[0][0] or 0) + 1
-    ing.load_extracts(spark, extracts, store, table="loan_extracts", resume=store.exists("loan_extracts"),
-                      row_seq_base=int(base))
-    loaded = store.read("loan_extracts").select("row_seq", *feat.RAW_LOAN_FIELDS)
-    combined = raw.select("row_seq", *feat.RAW_LOAN_FIELDS).unionByName(loaded)
-    store.replace("loan_features", feat.build_loan_features(combined))
+    first = book.first_rows(store, book.append_arrivals(raw, extracts, store))
+    store.replace("loan_features", feat.derive_features(first))
     features = store.read("loan_features")
     store.replace("loan_predictions", rm.out_of_fold_scores(features))
     scores = store.read("loan_predictions")

@@ -9,7 +9,7 @@ ranks, drops rows with no loan id and keeps the first row (lowest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,8 +102,8 @@ def verification_ranks(raw: DataFrame) -> DataFrame:
     return raw.select("row_seq", verification_ordinal("verification_status").alias("verification_num"))
 
 
-def derive_features(projected: DataFrame) -> DataFrame:
-    """Typed feature columns from the projected raw text (one row in, one row out)."""
+def derive_features(projected: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed feature columns from the projected raw text (one row in, one row out), and the columns in ``keep``."""
     installment = to_number("installment")
     months = term_months("term")
     amount = to_number("loan_amnt")
@@ -124,9 +124,29 @@ def derive_features(projected: DataFrame) -> DataFrame:
         home_ordinal("home_ownership").alias("home_ownership_num"),
         verification_ordinal("verification_status").alias("verification_num"),
         F.col("purpose").cast("string").alias("purpose"),
+        *keep,
     )
 
 
+def issue_year(c) -> Column:
+    """The year of an issue month such as ``Jan-2015``; NULL for any other text."""
+    months = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+    return F.regexp_extract(c, rf"\A(?:{months})-([0-9]{{4}})\z", 1).try_cast("int")
+
+
+def dated_features(raw: DataFrame) -> DataFrame:
+    """The feature rows of loans whose issue month can be read, with ``issue_year``."""
+    first = first_row_per_key(drop_null_keys(raw.select("row_seq", F.col("id").alias("loan_id"), *RAW_FEATURE_INPUTS, "issue_d"), "loan_id"), "loan_id", "row_seq")
+    return derive_features(first.withColumn("issue_year", issue_year("issue_d")).where("issue_year is not null"), ("issue_year",))
+
+
+def new_loan_features(extracts: DataFrame, book: DataFrame) -> DataFrame:
+    """Feature rows of parsed extract records whose ids the ``book`` of raw rows lacks; the first delivered record counts."""
+    unknown = extracts.where("id is not null").join(book.select("id").where("id is not null").distinct(), "id", "left_anti")
+    placed = unknown.select(F.struct("arrived_at", "file_name", "rec_no").alias("place"), F.col("id").alias("loan_id"), *RAW_FEATURE_INPUTS)
+    return derive_features(first_row_per_key(placed, "loan_id", "place"))
+
+
 def first_raw_rows(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """The projected raw row with the lowest ``row_seq`` for each non-NULL id.
 

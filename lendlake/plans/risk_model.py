@@ -16,7 +16,7 @@ coefficients, category names) reach the driver.
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.ranking import dense_positions, running_totals
+from lendlake.plans.cohorts import Cohort, fit_cohorts, medians_before, score_cohorts, standardize_cohorts
 from lendlake.params import DEFAULT_FOLDS, DEFAULT_MAX_ITER, DEFAULT_SEED, DEFAULT_TEST_FRACTION
 
 NUMERIC_PREDICTORS = [
@@ -453,8 +454,8 @@ def exact_auc(scored: DataFrame, score: str = "prob_default", label: str = LABEL
     return scored.sparkSession.createDataFrame([tuple(row)], "n_pos bigint, n_neg bigint, auc double")
 
 
-def _auc_from_counts(cum: DataFrame) -> DataFrame:
-    t = cum.agg(
+def _auc_from_counts(cum: DataFrame, by: list[str] | None = None) -> DataFrame:
+    t = cum.groupBy(*(by or [])).agg(
         F.sum("pos").cast("bigint").alias("n_pos"),
         F.sum("neg").cast("bigint").alias("n_neg"),
         F.sum(F.col("pos").cast("double") * ((F.col("cum_neg") - F.col("neg")) + 0.5 * F.col("neg"))).alias("w"),
@@ -462,7 +463,13 @@ def _auc_from_counts(cum: DataFrame) -> DataFrame:
     n_pos = F.coalesce(F.col("n_pos"), F.lit(0).cast("bigint"))
     n_neg = F.coalesce(F.col("n_neg"), F.lit(0).cast("bigint"))
     auc = F.when((n_pos > 0) & (n_neg > 0), F.col("w") / (n_pos.cast("double") * n_neg.cast("double")))
-    return t.select(n_pos.alias("n_pos"), n_neg.alias("n_neg"), auc.alias("auc"))
+    return t.select(*(by or []), n_pos.alias("n_pos"), n_neg.alias("n_neg"), auc.alias("auc"))
+
+
+def auc_by(scored: DataFrame, group: str) -> DataFrame:
+    """n_pos, n_neg and the exact ROC area of each group of ``scored`` (group, label, prob_default)."""
+    counts = scored.groupBy(group, "prob_default").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    return _auc_from_counts(running_totals(counts, ["prob_default"], {"cum_neg": F.col("neg")}, group_by=[group]), [group])
 
 
 def binned_auc(scored: DataFrame, score: str = "prob_default", label: str = LABEL,
@@ -577,24 +584,125 @@ def out_of_fold_scores(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int =
     rows = design_df.join(folds, "loan_id").persist()
     prep = fit_preparation(rows.drop("fold"), design)
     standardized = prep.standardized(rows, extra=["fold"]).persist()
-    parts = []
-    previous = None
-    for f in range(k):
-        train = standardized.where(F.col("fold") != f)
-        if solver == "mllib":
-            vec = VectorAssembler(inputCols=prep.kept, outputCol="features").transform(train)
-            fit = mllib_as_fit(fit_logistic_mllib(vec.select("label", "features"), None, max_iter), prep.kept)
-        else:
-            # folds share most of their rows, so each fit starts from the previous optimum
-            fit = fit_logistic_newton(train, prep.kept, max_iter=max_iter, start=previous)
-            previous = fit
-        parts.append(standardized.where(F.col("fold") == f).select("loan_id", fit.probability().alias("prob_default")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if solver == "mllib":
+        fits = []
+        for f in range(k):
+            vec = VectorAssembler(inputCols=prep.kept, outputCol="features").transform(standardized.where(F.col("fold") != f))
+            fits.append(mllib_as_fit(fit_logistic_mllib(vec.select("label", "features"), None, max_iter), prep.kept))
+    else:
+        cohorts = [Cohort.plain([g for g in range(k) if g != f], len(prep.kept)) for f in range(k)]
+        fits = [LogisticFit(prep.kept, c.weights[:-1].tolist(), float(c.weights[-1]), 0) for c in fit_cohorts(standardized, prep.kept, "fold", cohorts, max_iter)]
+    # each row is scored by the model of its own fold
+    weight = lambda values: F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("fold") + 1)
+    margin = weight([f.intercept for f in fits])
+    for i, c in enumerate(prep.kept):
+        margin = margin + weight([f.weights[i] for f in fits]) * F.col(c)
+    out = standardized.select("loan_id", (1 / (1 + F.exp(-margin))).alias("prob_default"))
     if sink is None:
         return out
     result = sink(out)
     for cached in (standardized, rows, features):
         cached.unpersist()
     return result
+
+
+def fit_by_year(features: DataFrame) -> tuple[DataFrame, list[str], dict[int, Cohort], list[int]]:
+    """For each ``issue_year`` of ``features``, a model of all loans of earlier years.
+
+    Returns the cached design rows (to be released by the caller), their
+    predictor columns, the model of every year that earlier loans of both labels
+    come before, and all years. Medians, scales, purposes and weights of a model
+    come from its own loans alone.
+    """
+    features = features.persist()
+    labels = features.groupBy("issue_year").agg(F.min(LABEL).alias("lo"), F.max(LABEL).alias("hi")).collect()
+    years = sorted(r["issue_year"] for r in labels)
+    known = {y: {x for r in labels if r["issue_year"] < y for x in (r["lo"], r["hi"])} for y in years}
+    usable = [y for y in years if len(known[y]) == 2]
+    purposes = {r["purpose"]: r["since"] for r in features.where("purpose is not null").groupBy("purpose").agg(F.min("issue_year").alias("since")).collect()}
+    names = sorted(purposes, key=lambda s: s.encode("utf-8"))
+    indicators = [F.col("purpose").eqNullSafe(F.lit(c)).cast("double").alias(f"__d{i}") for i, c in enumerate(names)]
+    columns = NUMERIC_PREDICTORS + [f"__d{i}" for i in range(len(names))]
+    rows = features.select("loan_id", "issue_year", F.col(LABEL).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in NUMERIC_PREDICTORS], *indicators).persist()
+    cohorts = []
+    medians = medians_before(rows, NUMERIC_PREDICTORS, "issue_year", usable) if usable else {}
+    for y in usable:
+        fill = [medians[y][c] for c in NUMERIC_PREDICTORS]
+        seen = [purposes[c] < y for c in names]
+        # the first purpose among its loans has no column, nor have those that come later
+        left_out = [f is None for f in fill] + [not s or not any(seen[:i]) for i, s in enumerate(seen)]
+        start = Cohort.plain([x for x in years if x < y], len(columns))
+        cohorts.append(replace(start, fill=np.array([f or 0.0 for f in fill] + [0.0] * len(names)), scale=np.where(left_out, np.inf, 1.0)))
+    fitted = fit_cohorts(rows, columns, "issue_year", standardize_cohorts(rows, columns, "issue_year", cohorts)) if cohorts else []
+    features.unpersist()
+    return rows, columns, dict(zip(usable, fitted)), years
+
+
+def out_of_time_backtest(features: DataFrame) -> DataFrame:
+    """Per issue year after the first: loans trained on and scored, defaults, mean predicted PD and exact ROC area.
+
+    ``features`` has ``issue_year`` besides the feature columns. Mean and area
+    are NULL where all earlier loans have one label.
+    """
+    rows, columns, models, _ = fit_by_year(features)
+    counts = {r["issue_year"]: r for r in rows.groupBy("issue_year").agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("bigint").alias("bad")).collect()}
+    found = {}
+    if models:
+        scored = score_cohorts(rows, columns, "issue_year", models).persist()
+        means = scored.groupBy("issue_year").agg(F.avg("prob_default").alias("mean_pd"))
+        found = {r["issue_year"]: r for r in means.join(auc_by(scored, "issue_year"), "issue_year").collect()}
+        scored.unpersist()
+    rows.unpersist()
+    out, before = [], 0
+    for y in sorted(counts):
+        if before:
+            out.append((y, before, counts[y]["n"], counts[y]["bad"], *((found[y]["mean_pd"], found[y]["auc"]) if y in found else (None, None))))
+        before += counts[y]["n"]
+    return features.sparkSession.createDataFrame(out, "issue_year int, n_train bigint, n_test bigint, n_defaults bigint, mean_pd double, auc double")
+
+
+def pd_calibration(features: DataFrame, scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model_tag and risk band: loans, defaults, mean PD, and PD and default rate weighted by capital.
+
+    The loans of a model are ordered by PD, then id, and cut into bands whose
+    sizes differ by one at most.
+    """
+    known = scores.where(F.col("prob_default").isNotNull() & ~F.isnan("prob_default")).select("loan_id", "model_tag", "prob_default")
+    joined = features.select("loan_id", "loan_amnt", LABEL).join(known, "loan_id")
+    ranked = dense_positions(joined, ["prob_default", "loan_id"], group_by=["model_tag"], name="place")
+    sizes = joined.groupBy("model_tag").agg(F.count(F.lit(1)).alias("n"))
+    banded = ranked.join(sizes, "model_tag").withColumn("band", F.expr(f"cast({bands} * (place - 1) div n + 1 as int)"))
+    capital = F.when(F.col("loan_amnt") > 0, F.col("loan_amnt"))
+    return banded.groupBy("model_tag", "band").agg(
+        F.count(F.lit(1)).alias("n_loans"),
+        F.sum(LABEL).cast("bigint").alias("n_defaults"),
+        F.avg("prob_default").alias("mean_pd"),
+        F.try_divide(F.sum(F.col("prob_default") * capital), F.sum(capital)).alias("capital_pd"),
+        F.try_divide(F.sum(F.col(LABEL) * capital), F.sum(capital)).alias("capital_default_rate"),
+    )
+
+
+# -- saved models -----------------------------------------------------------------
+def saved_model(spark: SparkSession, fit: LogisticFit, prep: Preparation) -> DataFrame:
+    """A fitted model as a table: one row per predictor with its median, mean, scale and weight, and the intercept.
+
+    ``purpose`` is set for the columns that stand for one.
+    """
+    weights, lookup = dict(zip(fit.columns, fit.weights)), dict(zip(prep.design.columns, prep.design.names))
+    rows = [("intercept", None, None, None, None, float(fit.intercept))]
+    for c in prep.kept:
+        purpose = None if c in NUMERIC_PREDICTORS else lookup[c].removeprefix(dummy_name(""))
+        rows.append((c if purpose is None else "purpose", purpose, float(prep.medians[c]), *prep.stats[c], float(weights[c])))
+    return spark.createDataFrame(rows, "predictor string, purpose string, median double, mean double, scale double, weight double")
+
+
+def score_with_saved(features: DataFrame, model: DataFrame) -> DataFrame:
+    """``features`` with ``prob_default`` from a saved model; a purpose that it doesn't know sets no purpose column."""
+    margin = F.lit(0.0)
+    for r in model.collect():
+        if r["predictor"] == "intercept":
+            margin = margin + F.lit(r["weight"])
+            continue
+        value = F.coalesce(F.col(r["predictor"]).cast("double"), F.lit(r["median"])) if r["purpose"] is None else F.col("purpose").eqNullSafe(F.lit(r["purpose"])).cast("double")
+        margin = margin + (value - F.lit(r["mean"])) / F.lit(r["scale"]) * F.lit(r["weight"])
+    return features.withColumn("prob_default", 1 / (1 + F.exp(-margin)))

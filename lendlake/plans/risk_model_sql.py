@@ -39,6 +39,20 @@ SELECT n_pos, n_neg,
             THEN (rank_sum - n_pos * (n_pos + 1) / 2.0) / (n_pos::DOUBLE * n_neg) END AS auc
 FROM t"""
 
+PD_CALIBRATION_SQL = f"""WITH {LOAN_FEATURES_CTE},
+ranked AS (
+  SELECT s.model_tag, s.prob_default, f.loan_amnt, f.is_default,
+         row_number() OVER (PARTITION BY s.model_tag ORDER BY s.prob_default, s.loan_id) AS place,
+         count(*) OVER (PARTITION BY s.model_tag) AS n
+  FROM loan_features f JOIN loan_scores s USING (loan_id)
+  WHERE s.prob_default IS NOT NULL AND NOT isnan(s.prob_default)
+)
+SELECT model_tag, CAST(10 * (place - 1) // n + 1 AS INTEGER) AS band, count(*) AS n_loans,
+       CAST(sum(is_default) AS BIGINT) AS n_defaults, avg(prob_default) AS mean_pd,
+       sum(prob_default * loan_amnt) FILTER (loan_amnt > 0) / sum(loan_amnt) FILTER (loan_amnt > 0) AS capital_pd,
+       sum(is_default * loan_amnt) FILTER (loan_amnt > 0) / sum(loan_amnt) FILTER (loan_amnt > 0) AS capital_default_rate
+FROM ranked GROUP BY ALL"""
+
 _KEPT_CTE = """cats AS (SELECT DISTINCT purpose AS c FROM loan_features WHERE purpose IS NOT NULL),
 kept AS (SELECT c FROM cats WHERE c > (SELECT min(c) FROM cats))"""
 

@@ -8,7 +8,10 @@ through one connection.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_source(
@@ -64,6 +67,32 @@ def replace_target(df: DataFrame, target: str, table: str | None = None, jdbc_op
         df.write.mode("overwrite").parquet(target)
 
 
-def list_columns(df: DataFrame) -> list[tuple[int, str, str]]:
-    """(position, name, Spark SQL type) of every column."""
-    return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+class CatalogTables:
+    """Named tables of the session's catalogue, each replaced as a whole.
+
+    A new version is written to a folder of its own under ``root`` before the name
+    points to it, so a failed write leaves the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(name)
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        self.spark.catalog.createTable(name, path, "parquet")
+        return self.read(name)
+
+    def columns(self, names: list[str]) -> DataFrame:
+        """table_name, ordinal, column_name, data_type, n_rows and n_missing of every column of the named tables."""
+        found = []
+        for name in names:
+            if self.spark.catalog.tableExists(name):
+                df = self.read(name)
+                *missing, n = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()) for c in df.columns], F.count(F.lit(1))).first()
+                found += [(name, i, f.name, f.dataType.simpleString(), n, m) for i, (f, m) in enumerate(zip(df.schema.fields, missing), 1)]
+        return self.spark.createDataFrame(found, "table_name string, ordinal int, column_name string, data_type string, n_rows bigint, n_missing bigint")

@@ -3,10 +3,10 @@
 Files that the table doesn't hold yet are taken in delivery order
 (``arrived_at``, then ``file_name``) and grouped into units of consecutive
 files. Each unit is parsed and written by one Spark job into its own attempt
-folder of the table version; a unit counts once an attempt has committed. A
-file counts as loaded when a committed unit has its records, so running a load
-again - after a stop, or when more files have arrived, late ones included -
-adds exactly the files that are missing.
+folder of the table version, next to the list of its files; a unit counts once
+an attempt has committed. A file counts as loaded when a committed unit lists it,
+even if it has no records, so running a load again - after a stop, or when more
+files have arrived, late ones included - adds exactly the files that are missing.
 
 Every record gets a source-order number when it is loaded:
 ``row_seq = base + file_position x 2^32 + rec_no``, where ``file_position``
@@ -59,10 +59,9 @@ def load_extracts(
     done = store.committed_units(version)
     first_unit, first_position = max((int(u) + 1 for u in done), default=0), 0
     if done:
-        loaded = store.read(table, version)
-        files = files.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
-        last = loaded.agg(F.max("row_seq")).first()[0]
-        first_position = max(0, (last - row_seq_base) // RECORDS_PER_FILE) if last is not None else 0
+        loaded = store.listing(version)
+        files = files.join(loaded.select("file_name"), "file_name", "left_anti")
+        first_position = loaded.agg(F.max("file_position")).first()[0] or 0
     positioned = _positions(files).withColumn(
         "unit", F.floor((F.col("file_position") - 1) / F.lit(files_per_unit)).cast("bigint")
     ).withColumn("file_position", F.col("file_position") + F.lit(first_position)).persist()
@@ -89,7 +88,7 @@ def load_extracts(
             "rec_no",
             *EXTRACT_COLUMNS,
         )
-        store.write_unit(version, key, out)
+        store.write_unit(version, key, out, members)
     positioned.unpersist()
     return version
 

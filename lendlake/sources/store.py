@@ -119,11 +119,27 @@ class TableStore:
             if self.committed_attempt(f"{version}/{u}")
         }
 
-    def write_unit(self, version: str, unit: str, df: DataFrame) -> str:
-        """Write one unit of a version into a fresh attempt folder."""
-        attempt = f"{version}/unit={unit}/attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(attempt)
-        return attempt
+    def write_unit(self, version: str, unit: str, df: DataFrame, listing: DataFrame | None = None) -> str:
+        """Write one unit of a version into a fresh attempt folder.
+
+        ``listing`` says what went into the unit (files, for example). It is
+        written first and counts once the unit itself has been committed.
+        """
+        attempt = f"attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        if listing is not None:
+            listing.write.mode("errorifexists").parquet(f"{version}/listing={unit}/{attempt}")
+        df.write.mode("errorifexists").parquet(f"{version}/unit={unit}/{attempt}")
+        return f"{version}/unit={unit}/{attempt}"
+
+    def read_units(self, version: str, units: list[str]) -> DataFrame:
+        """The committed rows of the given units."""
+        return self.spark.read.parquet(*[self.committed_attempt(f"{version}/unit={u}") for u in units])
+
+    def listing(self, version: str) -> DataFrame | None:
+        """What the committed units of a version were made from; None if they have no listing."""
+        paths = [self.committed_attempt(f"{version}/unit={u}").replace("/unit=", "/listing=") for u in sorted(self.committed_units(version))]
+        paths = [p for p in paths if self._committed(p)]
+        return self.spark.read.parquet(*paths) if paths else None
 
 
 def default_store(spark: SparkSession, folder: str) -> TableStore:
