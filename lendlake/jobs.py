@@ -28,7 +28,7 @@ from lendlake.sources import ingest as ing
 from lendlake.sources import book, tables
 from lendlake.sources.connectors import CatalogTables
 from lendlake.sources.csv_extracts import parse_extracts
-from lendlake.streaming import feature_stream, ingest_stream
+from lendlake.streaming import feature_stream, ingest_stream, snapshots
 from lendlake.sources.store import default_store
 
 
@@ -494,6 +494,14 @@ def stream_purpose_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.orderBy(F.desc("n_loans"), F.asc_nulls_last("purpose"))
 
 
+def stream_purpose_counts_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per purpose after every day of the stream of raw rows."""
+    run = _stream_dir(spark, folder, "purpose_snapshots")
+    schema = tables.loan_records(spark, folder).schema
+    snapshots.run_purpose_snapshots(spark, tables.stream_source(folder, tables.LOAN_RECORDS), schema, f"{run}/days", f"{run}/checkpoint")
+    return snapshots.purpose_snapshots(spark, f"{run}/days")
+
+
 def stream_default_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Loans per default label, maintained batch by batch while raw rows stream in."""
     counts = feature_stream.maintained_counts(spark, _first_row_stream(spark, folder), "is_default")

@@ -144,6 +144,15 @@ WITH {LOAN_FEATURES_CTE}
 SELECT purpose, count(*)::BIGINT AS n_loans FROM loan_features
 GROUP BY purpose ORDER BY n_loans DESC, purpose ASC NULLS LAST"""
 
+PURPOSE_SNAPSHOTS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS batch_day FROM loan_records),
+loans AS (
+  SELECT d.batch_day, r.id, min(struct_pack(s := r.row_seq, purpose := r.purpose)).purpose AS purpose
+  FROM days d JOIN loan_records r ON CAST(r.loaded_at AT TIME ZONE 'UTC' AS DATE) <= d.batch_day
+  WHERE r.id IS NOT NULL GROUP BY ALL
+)
+SELECT batch_day, purpose, count(*) AS n_loans FROM loans GROUP BY ALL"""
+
 DEFAULT_DISTRIBUTION_SQL = f"""
 WITH {LOAN_FEATURES_CTE}
 SELECT is_default, count(*)::BIGINT AS n_loans FROM loan_features

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from lendlake import jobs
 from lendlake.plans import features as feat
+from lendlake.plans.features_sql import PURPOSE_SNAPSHOTS_SQL
 from lendlake.plans.risk_model_sql import PD_CALIBRATION_SQL
 from lendlake.sources import book, ingest, tables
 from lendlake.sources.csv_extracts import NA_TOKENS
 from lendlake.sources.store import TableStore
+from lendlake.streaming import snapshots
 
 HEADER = "id,loan_amnt,purpose"
 
@@ -106,6 +108,24 @@ def test_streams_go_on_where_they_stopped(spark, small_dir):
     assert len(TableStore(spark, folder).committed_units(f"{folder}/rows")) == 1
 
 
+def test_daily_snapshots(spark, small_dir, odd_dir, tmp_path):
+    for folder in (small_dir, odd_dir):
+        assert_matches_sql(jobs.stream_purpose_counts_snapshots(spark, folder), duck(folder), PURPOSE_SNAPSHOTS_SQL)
+    # the same rows in three arrivals, the last of which belongs to a day that is already published
+    raw, source, out = tables.loan_records(spark, small_dir), f"{tmp_path}/land", f"{tmp_path}/days"
+    cut = raw.approxQuantile("row_seq", [0.5], 0)[0]
+    late = F.col("row_seq") == raw.agg(F.min("row_seq")).first()[0]
+    seen: set = set()
+    for k, part in enumerate((~late & (F.to_date("loaded_at") < "2017-07-01"), ~late & (F.to_date("loaded_at") >= "2017-07-01"), late | (F.col("row_seq") == cut))):
+        raw.where(part).coalesce(1).write.parquet(f"{source}/{k}")
+        snapshots.run_purpose_snapshots(spark, f"{source}/*/*.parquet", raw.schema, out, f"{tmp_path}/checkpoint")
+        now = set(map(tuple, snapshots.purpose_snapshots(spark, out).collect()))
+        assert seen <= now
+        seen = now
+    last = max(d for d, _, _ in seen)
+    assert {p: n for d, p, n in seen if d == last} == {r.purpose: r.n_loans for r in jobs.purpose_distribution(spark, small_dir).collect()}
+
+
 @pytest.mark.parametrize("text, year", [("Jan-2015", 2015), ("jan-2015", None), ("Jan-2015\n", None), ("Jan-15", None), (None, None)])
 def test_issue_year(spark, text, year):
     assert spark.createDataFrame([(text,)], "t string").select(feat.issue_year("t")).first()[0] == year
