@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lendlake.plans.features_sql import LOAN_FEATURES_CTE, number_sql, term_sql
+from lendlake.plans.features_sql import LOAN_FEATURES_CTE, number_sql
 
 JOINED_CTE = f"""{LOAN_FEATURES_CTE},
 joined AS (
@@ -125,5 +125,3 @@ SELECT row_seq, {rupees_sql(_EXACT_INTEREST, 0)} AS interest_inr,
 FROM loan_records"""
 
 FORMAT_PERCENT_SQL = f"SELECT loan_id, {percent_sql('prob_default')} AS pd_pct FROM loan_scores"
-
-__all__ = ["term_sql"]
