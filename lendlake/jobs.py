@@ -19,16 +19,17 @@ from lendlake.functions import format_percent as percent_text
 from lendlake.params import FundingParams, scenario_by_name, scenarios_from_table
 from lendlake.plans import candidates as cand
 from lendlake.plans import features as feat
+from lendlake.plans import monitoring
 from lendlake.plans import optimizer as opt
-from lendlake.plans import profits
+from lendlake.plans import policy_backtest, profits, reasons
 from lendlake.plans import risk_model as rm
 from lendlake.plans import selection as sel
 from lendlake.plans.reports import constraint_totals
 from lendlake.sources import ingest as ing
-from lendlake.sources import book, tables
+from lendlake.sources import book, history, tables
 from lendlake.sources.connectors import CatalogTables
 from lendlake.sources.csv_extracts import parse_extracts
-from lendlake.streaming import feature_stream, ingest_stream, snapshots
+from lendlake.streaming import candidate_stream, feature_stream, ingest_stream, snapshots
 from lendlake.sources.store import default_store
 
 
@@ -293,6 +294,44 @@ def profit_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return profits.profit_backtest(tables.read_table(spark, folder, "loan_csv_drops"))
 
 
+def funding_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fund every past year's loans on what was known before it, and show what they have earned.
+
+    Decisions are stored in the ``policy_backtest`` table; modelled and earned profit per year are printed.
+    """
+    params, store = base_params(spark, folder), default_store(spark, folder)
+    version = store.new_version("policy_backtest")
+    loans = policy_backtest.past_loans(tables.read_table(spark, folder, "loan_csv_drops"))
+    if not policy_backtest.replay_funding(loans, params, lambda year, decisions: store.write_unit(version, f"{year:04d}", decisions)):
+        return spark.createDataFrame([], "issue_year int, loan_id string, loan_amnt double, purpose string, expected_interest double, prob_default double, approved int, earned double")
+    decisions = store.read("policy_backtest", version)
+    for r in policy_backtest.yearly_profits(decisions, params).collect():
+        print(", ".join(f"{k} {v}" for k, v in r.asDict().items()))
+    return decisions
+
+
+def default_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loans that has defaulted by each month after issue, per credit grade."""
+    return monitoring.default_timing(tables.read_table(spark, folder, "loan_csv_drops"))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far newly delivered loans are from the book, per predictor of the default model."""
+    new = feat.new_loan_features(parse_extracts(tables.loan_csv_files(spark, folder)), tables.loan_records(spark, folder))
+    return monitoring.feature_drift(loan_features(spark, folder), new)
+
+
+def decline_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The three predictors that raise each loan's default probability most."""
+    return reasons.decline_reasons(loan_features(spark, folder))
+
+
+def loan_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge files that have arrived since the last call into the stored history of loan versions."""
+    store = default_store(spark, folder)
+    return history.loan_history(store, history.append_files(tables.read_table(spark, folder, "loan_csv_drops"), store))
+
+
 def catalog_loan_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Features, scores and selection as named catalogue tables, and a list of their columns."""
     catalog = CatalogTables(spark, f"{default_store(spark, folder).root}/catalog")
@@ -502,6 +541,14 @@ def stream_purpose_counts_snapshots(spark: SparkSession, folder: str) -> DataFra
     return snapshots.purpose_snapshots(spark, f"{run}/days")
 
 
+def stream_scored_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates published as soon as a loan's record and its score have both arrived, from two streams."""
+    run = _stream_dir(spark, folder, "scored_candidates")
+    loans, scores = ((tables.stream_source(folder, t), tables.read_table(spark, folder, t).schema) for t in (tables.LOAN_RECORDS, tables.LOAN_SCORES))
+    candidate_stream.run_candidate_stream(spark, *loans, *scores, f"{run}/candidates", f"{run}/checkpoint")
+    return candidate_stream.published_candidates(spark, f"{run}/candidates")
+
+
 def stream_default_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Loans per default label, maintained batch by batch while raw rows stream in."""
     counts = feature_stream.maintained_counts(spark, _first_row_stream(spark, folder), "is_default")

@@ -21,6 +21,11 @@ candidates AS (
 
 JOIN_SCORES_SQL = f"WITH {JOINED_CTE} SELECT * FROM joined"
 ELIGIBLE_CANDIDATES_SQL = f"WITH {JOINED_CTE} SELECT * FROM eligible"
+SCORED_CANDIDATES_SQL = f"""WITH {JOINED_CTE},
+first_rows AS (SELECT id AS loan_id, arg_min(loaded_at, row_seq) AS loaded_at FROM loan_records WHERE id IS NOT NULL GROUP BY id)
+SELECT e.*, greatest(s.scored_at, r.loaded_at) AT TIME ZONE 'UTC' AS ready_at
+FROM eligible e JOIN loan_scores s USING (loan_id) JOIN first_rows r USING (loan_id)"""
+
 HASH_SAMPLE_CANDIDATES_SQL = f"WITH {JOINED_CTE} SELECT * FROM candidates"
 
 MSME_FLAG_SQL = f"""WITH {LOAN_FEATURES_CTE}

@@ -144,18 +144,22 @@ def medians_before(rows: DataFrame, columns: list[str], group: str, limits: Sequ
     return {y: {column: found[column][c] if column in found else None for column in columns} for y, c in n.items()}
 
 
-def score_cohorts(rows: DataFrame, columns: list[str], group: str, models: dict[int, Cohort]) -> DataFrame:
-    """group, label and prob_default of the rows whose group has a model in ``models``."""
+def score_cohorts(rows: DataFrame, columns: list[str], group: str, models: dict[int, Cohort], keep: Sequence[str] = ()) -> DataFrame:
+    """group, label, prob_default and the columns in ``keep`` of the rows whose group has a model in ``models``."""
+    n = len(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *x, _, g = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            *x, _, g = (c.to_numpy(zero_copy_only=False) for c in batch.columns[: n + 2])
             x, p = np.stack(x, axis=1).astype(float), np.full(len(g), np.nan)
             for value in np.unique(g).tolist():
                 if value in models:
                     mine = g == value
                     p[mine] = 1 / (1 + np.exp(-np.clip(models[value].prepared(x[mine]) @ models[value].weights, -700, 700)))
-            yield pa.RecordBatch.from_arrays([batch.column(group), batch.column("label"), pa.array(p)], names=[group, "label", "prob_default"])
+            kept = [batch.column(c) for c in keep]
+            yield pa.RecordBatch.from_arrays([batch.column(group), batch.column("label"), pa.array(p), *kept], names=[group, "label", "prob_default", *keep])
 
-    chosen = rows.where(F.col(group).isin(list(models))).select(*columns, F.col("label").cast("int").alias("label"), group)
-    return chosen.mapInArrow(run, f"{group} int, label int, prob_default double")
+    others = [c for c in keep if c not in columns]
+    chosen = rows.where(F.col(group).isin(list(models))).select(*columns, F.col("label").cast("int").alias("label"), group, *others)
+    kept_types = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return chosen.mapInArrow(run, f"{group} int, label int, prob_default double{kept_types}")

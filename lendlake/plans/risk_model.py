@@ -606,10 +606,10 @@ def out_of_fold_scores(features: DataFrame, k: int = DEFAULT_FOLDS, seed: int =
     return result
 
 
-def fit_by_year(features: DataFrame) -> tuple[DataFrame, list[str], dict[int, Cohort], list[int]]:
+def fit_by_year(features: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, list[str], dict[int, Cohort], list[int]]:
     """For each ``issue_year`` of ``features``, a model of all loans of earlier years.
 
-    Returns the cached design rows (to be released by the caller), their
+    Returns the cached design rows (to be released by the caller) with the columns in ``keep``, their
     predictor columns, the model of every year that earlier loans of both labels
     come before, and all years. Medians, scales, purposes and weights of a model
     come from its own loans alone.
@@ -623,7 +623,7 @@ def fit_by_year(features: DataFrame) -> tuple[DataFrame, list[str], dict[int, Co
     names = sorted(purposes, key=lambda s: s.encode("utf-8"))
     indicators = [F.col("purpose").eqNullSafe(F.lit(c)).cast("double").alias(f"__d{i}") for i, c in enumerate(names)]
     columns = NUMERIC_PREDICTORS + [f"__d{i}" for i in range(len(names))]
-    rows = features.select("loan_id", "issue_year", F.col(LABEL).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in NUMERIC_PREDICTORS], *indicators).persist()
+    rows = features.select("loan_id", "issue_year", F.col(LABEL).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in NUMERIC_PREDICTORS], *indicators, *keep).persist()
     cohorts = []
     medians = medians_before(rows, NUMERIC_PREDICTORS, "issue_year", usable) if usable else {}
     for y in usable:
