@@ -36,14 +36,17 @@ def mark_revisits(records: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataF
 
     Payloads are compared by SHA-1 and length. NULL payloads count as empty. Records that share the
     smallest id are all first ones; NULL ids are never the smallest unless
-    there is no other. Only digests and ids are grouped; a payload that very
-    many records share is one row there.
+    there is no other. Equal payloads meet by digest alone; the payloads themselves
+    are joined by record id, so those of a very common digest spread over all tasks.
     """
-    payload = F.coalesce(F.col("payload"), F.lit("").cast("binary"))
-    keyed = records.withColumn("payload", payload).withColumn("_sha1", F.unhex(F.sha1("payload"))).withColumn("_bytes", F.length("payload"))
-    first = keyed.groupBy("_sha1", "_bytes").agg(F.min("record_id").alias("_first"))
-    again = (F.col("_bytes") >= least_bytes) & ~F.col("record_id").eqNullSafe(F.col("_first"))
-    return keyed.join(first, ["_sha1", "_bytes"]).withColumn("refers_to", F.when(again, F.col("_first"))).drop("_sha1", "_bytes", "_first")
+    filled = records.withColumn("payload", F.coalesce(F.col("payload"), F.lit("").cast("binary")))
+    digest = [F.unhex(F.sha1("payload")).alias("_sha1"), F.length("payload").alias("_bytes")]
+    digests = stored(filled.select(F.col("record_id").alias("_id"), *digest), "payload-digests")
+    first = digests.groupBy("_sha1", "_bytes").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    again = digests.where(F.col("_bytes") >= least_bytes).join(first, ["_sha1", "_bytes"]).where(~F.col("_id").eqNullSafe(F.col("_first")))
+    again = again.select("_id", "_sha1", "_bytes", F.col("_first").alias("refers_to")).distinct()
+    same = F.col("record_id").eqNullSafe(F.col("_id")) & (F.unhex(F.sha1("payload")) == F.col("_sha1")) & (F.length("payload") == F.col("_bytes"))
+    return filled.join(again, same, "left").drop("_id", "_sha1", "_bytes")
 
 
 def _record(record_id: str, uri: str | None, refers_to: str | None, payload: memoryview) -> Iterator[bytes]:

@@ -164,3 +164,17 @@ def test_archives_give_payloads_back(spark, tmp_path):
     for key, payload in (("0", big), ("1", big), ("4", rows[3][2])):
         assert last[key].stated_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode() and last[key].stated_bytes == len(payload)
     assert all(len(c.data) <= warc.CHUNK_BYTES for c in chunks)
+
+
+def test_revisits_point_to_the_smallest_equal_payload(spark):
+    """Repeated, NULL and clashing ids, against a comparison of the payloads themselves."""
+    rows = [(3, b"x"), (1, b"x"), (1, b"x"), (1, b"y"), (2, b"y"), (None, b"x"), (None, b"z"), (5, None), (4, b""), (6, b"only")]
+    marked = warc.mark_revisits(spark.createDataFrame(rows, "record_id long, payload binary"))
+    assert marked.columns == ["record_id", "payload", "refers_to"]
+    expected = []
+    for i, payload in rows:
+        first = min((k for k, p in rows if (p or b"") == (payload or b"") and k is not None), default=None)
+        expected.append((i, payload or b"", first if first != i else None))
+    assert sorted(((r.record_id, bytes(r.payload), r.refers_to) for r in marked.collect()), key=repr) == sorted(expected, key=repr)
+    long_only = warc.mark_revisits(spark.createDataFrame(rows, "record_id long, payload binary"), least_bytes=2)
+    assert long_only.where("refers_to is not null").count() == 0
