@@ -52,7 +52,11 @@ class QualityModel:
 
 
 def _sums(rows: DataFrame, vectors, size: int) -> np.ndarray:
-    """The sum over all rows of what ``vectors`` returns for a batch, reduced to one vector in each task."""
+    """The sum over all rows of what ``vectors`` returns for a batch.
+
+    Every task reduces its rows to one vector; ``SUM_TASKS`` tasks add these up, so
+    that the number of vectors that reach the driver doesn't grow with the input.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
@@ -61,8 +65,17 @@ def _sums(rows: DataFrame, vectors, size: int) -> np.ndarray:
                 total += vectors(batch)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for part in batch.column(1):
+                total += np.frombuffer(part.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+    # in the order of the tasks, so that a repeated run adds up to the same digits
+    parts = rows.mapInArrow(run, "sums binary").select(F.spark_partition_id().alias("task"), "sums")
     total = np.zeros(size)
-    for row in rows.coalesce(SUM_TASKS).mapInArrow(run, "sums binary").collect():
+    for row in parts.repartition(SUM_TASKS, "task").sortWithinPartitions("task").mapInArrow(add, "sums binary").collect():
         total += np.frombuffer(row.sums)
     return total
 
