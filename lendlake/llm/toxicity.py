@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.labelled import fold
+from lendlake.llm.storage import stored
 from lendlake.llm.text_arrays import lower_ascii, mix, text_slices
 from lendlake.llm.text_columns import add_text_columns, lean
 
@@ -111,7 +112,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     model gives every text 0; with one label only, nearly that label.
     """
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    # stored, as it is read twice: the scan of all documents happens once
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity-sample")
     counts = _gram_counts(sample).persist()
     clean, toxic = [x or 0 for x in counts.agg(F.sum("clean"), F.sum("toxic")).first()]
     # log-count ratio of each n-gram, and how surely it tells the classes apart
