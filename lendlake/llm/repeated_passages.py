@@ -48,17 +48,26 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of (text_key, text): anchor and whole content (as hashes), place and number of strings of each run."""
+    """Of (text_key, text): anchor and whole content (as hashes), place and number of strings of each run.
+
+    Equal runs that follow each other, as in a text of one repeated letter, make
+    up one row; ``times`` counts them.
+    """
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for lo, at, data, offsets in _pieces(batch.column(1)):
             sums = prefix_sums(data)
             anchor, first, count = window_anchors(data, offsets, WIDTH, GRAM, sums)
             if len(anchor):
-                owner = np.searchsorted(offsets, first, "right") - 1
+                content = range_hashes(sums, anchor, anchor + GRAM)
                 whole = mix(range_hashes(sums, first, first + count + WIDTH - 1) + count.astype(np.uint64))
-                arrays = [range_hashes(sums, anchor, anchor + GRAM).view(np.int64), whole.view(np.int64), keys[lo + owner], first - offsets[owner] + at, count.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["anchor", "whole", "text_key", "start", "strings"])
+                again = (content[1:] == content[:-1]) & (whole[1:] == whole[:-1]) & (first[1:] == first[:-1] + count[:-1])
+                new = np.flatnonzero(np.append(True, ~again))
+                times = np.diff(np.append(new, len(first)))
+                content, whole, first, count = content[new], whole[new], first[new], count[new]
+                owner = np.searchsorted(offsets, first, "right") - 1
+                arrays = [content.view(np.int64), whole.view(np.int64), keys[lo + owner], first - offsets[owner] + at, count.astype(np.int32), times.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["anchor", "whole", "text_key", "start", "strings", "times"])
 
 
 def _packed(docs: DataFrame, column: str) -> DataFrame:
@@ -165,14 +174,14 @@ def repeated_strings(docs: DataFrame, column: str = "text") -> DataFrame:
     make up one row. Texts shorter than a string have none.
     """
     texts = docs.select(F.xxhash64(column).alias("text_key"), F.col(column)).where(F.octet_length(column) >= WIDTH)
-    runs = texts.mapInArrow(lean(_runs), "anchor long, whole long, text_key long, start long, strings int")
-    groups = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("x"), F.max("whole").alias("y")).where("n > 1")
+    runs = texts.mapInArrow(lean(_runs), "anchor long, whole long, text_key long, start long, strings int, times int")
+    groups = runs.groupBy("anchor").agg(F.sum("times").alias("n"), F.min("whole").alias("x"), F.max("whole").alias("y")).where("n > 1")
     # stored, so that a join with a very common anchor can be split up
     groups = stored(groups, "anchors")
     shared = stored(runs.join(groups.select("anchor", (F.col("x") != F.col("y")).alias("mixed")), "anchor"), "shared-runs")
-    place = ["text_key", "start", "strings"]
+    place = ["text_key", "start", (F.col("strings") * F.col("times")).alias("strings")]
     mixed = shared.where("mixed")
-    kinds = stored(mixed.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("p")), "run-kinds")
+    kinds = stored(mixed.groupBy("anchor", "whole").agg(F.sum("times").alias("copies"), F.min(F.struct("text_key", "start", "strings")).alias("p")), "run-kinds")
     equal = shared.where("not mixed").select(*place).union(mixed.join(kinds.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"]).select(*place))
 
     # groups with a run that occurs once: its strings may still stand in other runs
@@ -184,7 +193,8 @@ def repeated_strings(docs: DataFrame, column: str = "text") -> DataFrame:
     cut = stored(packed.join(by_text, "text_key").select("text_key", "packed", "runs").mapInArrow(lean(_cut), cut_fields), "run-bytes")
     small = cut.where("not large").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lean(_sorted_runs), "text_key long, start long, strings int")
     single = cut.where("large").dropDuplicates(["anchor", "whole"]).mapInArrow(lean(_single_strings), "one long, two long, copies long, text_key long, start long")
-    again = single.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
+    # stored for the same reason as the anchors
+    again = stored(single.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two"), "common-strings")
     large = single.where("copies = 1").join(again, ["one", "two"]).select("text_key", "start", F.lit(1).alias("strings"))
     return equal.union(small).union(large)
 

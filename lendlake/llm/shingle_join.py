@@ -32,7 +32,8 @@ WORDS = 5
 PERCENT = 75
 #: Hash keys of each set, and the smallest hashes that make up one key.
 KEYS, HASHES = 48, 3
-BITMAP_BITS = 1024
+#: Least and greatest width of a signature. Between them it has at least two bits for each shingle; a fuller one only excludes fewer pairs.
+BITMAP_BITS, MOST_BITS = 1024, 1 << 16
 #: Nodes of a tile that one task compares at a time; larger tiles are dealt out in blocks.
 BLOCK_NODES = 2048
 #: Rounds of comparisons: keys of each set whose tiles take part, and partners of each node in a tile, closest first (None: all).
@@ -98,11 +99,19 @@ def _signatures(texts: pa.Array) -> list:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[found % np.uint64(BITMAP_BITS)] = True
+    bits = np.zeros(min(max(BITMAP_BITS, 1 << (2 * len(found)).bit_length()), MOST_BITS), bool)
+    bits[found % np.uint64(len(bits))] = True
     return np.packbits(bits).tobytes()
 
 
+def _even_bitmaps(bitmaps: list[bytes]) -> np.ndarray:
+    """Signatures as rows of one width: the wider ones are folded to the narrowest, which still bounds their overlap."""
+    width = min(map(len, bitmaps))
+    if any(len(b) > width for b in bitmaps):
+        bitmaps = [np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8)).tobytes() for b in bitmaps]
+    return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1)
+
+
 def _sets(texts: pa.Array) -> list:
     found = list(shingle_sets(texts))
     return [pa.array([f.tobytes() for f in found], pa.binary()), pa.array([bitmap(f) for f in found], pa.binary())]
@@ -133,22 +142,24 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator[pa.RecordBatch]:
     """Pairs of unconnected nodes that the bound lets through, tile by tile, all or the ``most`` closest for each node.
 
-    Rows come sorted by tile (key, band, low, high): tile, slot, below, node,
-    root, n, block, bitmap, leading. A tile of two different blocks pairs one
-    with the other. Two nodes that share several tiles are paired in one of
-    them: that of the larger one's own band and of their first common key, as
-    far as the leading keys show it.
+    Rows come sorted by tile (key, band, low, high) and block: tile, slot, below,
+    node, root, n, block, bitmap, leading. A tile of two different blocks pairs
+    the nodes of the lower one with those of the other. Two nodes that share
+    several tiles are paired in one of them: that of the larger one's own band
+    and of their first common key, as far as the leading keys show it.
     """
 
     def compare(rows: pa.Table) -> pa.RecordBatch | None:
         node, root, n, block = (rows.column(k).to_numpy() for k in ("node", "root", "n", "block"))
-        bits = np.frombuffer(b"".join(rows.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
+        bits = _even_bitmaps(rows.column("bitmap").to_pylist())
         own = ~rows.column("below").to_numpy()
         leading = rows.column("leading").combine_chunks().flatten().to_numpy().reshape(len(node), -1)[:, : rows.column("slot")[0].as_py()]
-        crossed = rows.column("low")[0].as_py() != rows.column("high")[0].as_py()
+        low, high = (rows.column(k)[0].as_py() for k in ("low", "high"))
+        edge = int(np.searchsorted(block, low, "right"))
         left, right = [], []
-        for i in range(len(node) - 1):
-            rest = i + 1 + np.flatnonzero((root[i + 1 :] != root[i]) & (own[i + 1 :] | own[i]) & ((block[i + 1 :] != block[i]) if crossed else True))
+        for i in range(edge if low != high else len(node) - 1):
+            after = edge if low != high else i + 1
+            rest = after + np.flatnonzero((root[after:] != root[i]) & (own[after:] | own[i]))
             rest = rest[~(leading[rest] == leading[i]).any(1)]
             differing = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
             may = reaches(np.minimum((n[rest] + n[i] - differing) // 2, np.minimum(n[rest], n[i])), n[rest], n[i])
@@ -173,21 +184,38 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch], most: int | None) -> Iterator
         yield found
 
 
-def _open_pairs(tiles: DataFrame, roots: DataFrame, sets: DataFrame, most: int | None) -> DataFrame:
-    """Pairs to compare in tiles whose nodes are not all connected yet, dealt out in blocks of bounded size."""
+def dealt_tiles(tiles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of tiles that are not all connected yet, dealt out in pairs of blocks of bounded size.
+
+    In a tile of more than one block, the nodes of the largest connected group
+    need no comparison with each other. They get blocks of their own, which only
+    meet those of the other nodes, so a few strays don't multiply a large group.
+    """
     rooted = tiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     unjoined = rooted.groupBy("key", "band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.bool_and("below").alias("all_below"), F.count("*").alias("size")).where("x <> y and not all_below")
-    blocks = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
-    dealt = (
-        rooted.join(unjoined.select("key", "band", blocks.alias("blocks")), ["key", "band"])
-        .withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    unmet = stored(rooted.join(unjoined.select("key", "band", "size"), ["key", "band"]), "open-tiles")
+    groups = unmet.where(F.col("size") > BLOCK_NODES).groupBy("key", "band", "root").agg(F.count("*").alias("members"))
+    largest = stored(groups.groupBy("key", "band").agg(F.max(F.struct("members", "root")).alias("group")), "largest-groups")
+
+    members = F.coalesce("group.members", F.lit(0))
+    blocks = lambda nodes: F.ceil(nodes / BLOCK_NODES).cast("int")
+    inside = F.coalesce(F.col("root") == F.col("group.root"), F.lit(False))
+    return (
+        unmet.join(largest, ["key", "band"], "left")
+        .withColumns({"inside": inside, "inner": blocks(members), "outer": blocks(F.col("size") - members)})
+        .withColumn("block", F.when(F.col("inside"), F.col("outer") + F.pmod(F.hash("node"), F.greatest("inner", F.lit(1)))).otherwise(F.pmod(F.hash("node"), F.col("outer"))))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(F.col("inside"), 0).otherwise(F.col("inner")))))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .join(sets.select("node", "bitmap", "leading"), "node")
-        .select("key", "band", "low", "high", "slot", "below", "node", "root", "n", "block", "bitmap", "leading")
-    )
+        .select("key", "band", "low", "high", "slot", "below", "node", "root", "n", "block")
+    )
+
+
+def _open_pairs(tiles: DataFrame, roots: DataFrame, sets: DataFrame, most: int | None) -> DataFrame:
+    """Pairs to compare in tiles whose nodes are not all connected yet."""
+    dealt = dealt_tiles(tiles, roots).join(sets.select("node", "bitmap", "leading"), "node")
+    dealt = dealt.select("key", "band", "low", "high", "slot", "below", "node", "root", "n", "block", "bitmap", "leading")
     tile = ["key", "band", "low", "high"]
-    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(lean(lambda batches: _tile_pairs(batches, most)), "a long, b long").distinct()
+    return dealt.repartition(*tile).sortWithinPartitions(*tile, "block").mapInArrow(lean(lambda batches: _tile_pairs(batches, most)), "a long, b long").distinct()
 
 
 def shingle_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -> DataFrame:

@@ -105,6 +105,41 @@ def test_the_last_comparisons_leave_no_partner_out():
     assert sum(b.num_rows for b in shingle_join._tile_pairs(iter([pa.RecordBatch.from_pydict(tile)]), most)) == n * (n - 1) // 2
 
 
+def test_strays_do_not_multiply_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_NODES", 16)
+
+    def dealt(n: int) -> list:
+        tiles = spark.range(n + 3).selectExpr("7L as key", "0 as slot", "id as node", "100L as n", "3 as band", "false as below")
+        roots = spark.range(n).selectExpr("id as node", "0L as root")  # the last three are connected with nothing
+        return shingle_join.dealt_tiles(tiles, roots).collect()
+
+    once, twice = dealt(400), dealt(800)
+    assert len(twice) < 2.1 * len(once) < 2.1 * 600
+    met = defaultdict(set)
+    for r in once:
+        met[r.low, r.high].add((r.block, r.node))
+    pairs = {frozenset((a, b)) for (low, high), rows in met.items() for k, a in rows for j, b in rows if a != b and (low == high or k != j)}
+    assert pairs >= {frozenset((a, b)) for a in (400, 401, 402) for b in range(403) if a != b}
+
+
+def test_signatures_of_any_width_bound_the_difference():
+    draw = np.random.default_rng(3)
+    for a, b in ((300, 400), (500, 800), (3000, 4200), (50_000, 60_000)):
+        one = draw.integers(0, 1 << 63, a, np.uint64)
+        other = np.concatenate([one[: a // 2], draw.integers(0, 1 << 63, b - a // 2, np.uint64)])
+        bits = shingle_join._even_bitmaps([shingle_join.bitmap(one), shingle_join.bitmap(other)])
+        differing = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+        assert 0 < differing <= len(np.setxor1d(one, other))
+        assert (shingle_join._even_bitmaps([shingle_join.bitmap(one)] * 2)[0] == shingle_join._even_bitmaps([shingle_join.bitmap(one)])[0]).all()
+
+
+def test_a_text_of_one_letter_takes_few_rows(spark):
+    docs = spark.createDataFrame([(1, "a" * 50_000), (2, "xyz" * 9_000), (3, "b" * 199)], "doc_id long, text string")
+    assert repeated_passages.repeated_strings(docs).count() < 20
+    got = repeated_passages.without_repeats(docs).select("doc_id", "n_removed", "n_spans").collect()
+    assert sorted(map(tuple, got)) == [(1, 50_000, 1), (2, 27_000, 1), (3, 0, 0)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
