@@ -3,7 +3,8 @@
 Benchmark items become a hash set of word windows, which every task holds
 while it scans whole documents. A hash hit counts only after the words
 themselves are compared. A benchmark too large for one set is taken in blocks
-of bounded size, one scan each.
+of bounded size, one scan each; what a scan finds is stored before the next, so
+that no task holds the windows of two blocks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.storage import stored
 from lendlake.llm.text_arrays import ALNUM_WORDS, lower_ascii, span_hashes, text_slices, window_hashes, word_bounds
 from lendlake.llm.text_columns import add_text_columns
 
@@ -115,6 +117,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "tex
         following = next(blocks, None)
         fields = f"n_words bigint, _hit{parts} array<int>, _items{parts} array<string>"
         out = add_text_columns(out, column, fields, scan(WindowSet(block, width)), keep=keep_text or following is not None)
+        out = out if following is None else stored(out, "marked")
         block, parts = following, parts + 1
     hit, items = [F.array_distinct(F.concat(*[F.col(f"_{name}{k}") for k in range(parts)])) for name in ("hit", "items")]
     return out.withColumn("n_hit", F.size(hit).cast("long")).withColumn("items", F.array_sort(items)).drop(*[f"_{name}{k}" for name in ("hit", "items") for k in range(parts)])
@@ -155,6 +158,7 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, column: str = "t
         following = next(blocks, None)
         kind = "string" if following is None else "struct<text: string, gone: array<int>>"
         out = add_text_columns(out, column, f"`{column}` {kind}", scan(WindowSet(block, width), following is None))
+        out = out if following is None else stored(out, "marked")
         block = following
     return out.select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.labelled import fold
@@ -141,7 +141,11 @@ def cut_strips(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, at: np.
 
 
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteTagger:
-    """Train on strips from at most ``rows`` documents with text and lang, drawn by a hash of their id."""
+    """Train on strips from at most ``rows`` documents with text and lang, drawn by a hash of their id.
+
+    Every language gets an equal share of ``rows``, so that rare ones are learned
+    too. Of documents with a common id and language, one counts.
+    """
 
     def strips(texts: pa.Array) -> list:
         out = []
@@ -155,8 +159,11 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteTagger:
         return [pa.array(out, pa.binary())]
 
     usable = docs.where("text is not null and text <> '' and lang is not null")
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    sample = add_text_columns(usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"), "text", "strips binary", strips, keep=False).limit(2 * rows).collect()
+    share = rows // max(usable.select("lang").distinct().count(), 2)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = usable.select("doc_id", "lang").distinct().withColumn("turn", turn).where(F.col("turn") <= share).drop("turn")
+    drawn = add_text_columns(usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]), "text", "strips binary", strips, keep=False)
+    sample = drawn.groupBy("doc_id", "lang").agg(F.min("strips").alias("strips")).orderBy(F.xxhash64("doc_id"), "doc_id", "lang").collect()
     languages = sorted({r.lang for r in sample})
     model = ByteTagger(languages)
     if len(languages) > 1:

@@ -35,6 +35,11 @@ def test_languages_of_held_out_documents(spark, folder):
     assert right > 0.95
 
 
+def test_rare_languages_are_learned_too(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 1000 = 0, 'rare', 'common') as lang", "concat('some text ', id) as text")
+    assert language_id.fit_languages(docs.union(docs), rows=20).languages == ["common", "rare"]
+
+
 def test_texts_without_letters_have_no_language(spark):
     rows = [(1, "ein Haus und der Hund", "de"), (2, "the house and the dog", "en"), (3, "12 !", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
