@@ -252,7 +252,8 @@ def shingle_groups(docs: DataFrame, key: str = "doc_id", column: str = "text") -
             roots = components(links.union(roots.select("node", "root")))
 
     grouped = signed.select("id", "node", "n").join(roots, "node", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
-    least = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
+    # stored, so that the join can split up a very large group
+    least = stored(grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("least")), "least-keys")
     return grouped.join(least, "root", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")
     )
