@@ -143,7 +143,8 @@ def cut_strips(data: np.ndarray, offsets: np.ndarray, owner: np.ndarray, at: np.
 def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteTagger:
     """Train on strips from at most ``rows`` documents with text and lang, drawn by a hash of their id.
 
-    Every language gets an equal share of ``rows``, so that rare ones are learned
+    Half of them are drawn from all documents, which shows how common each language
+    is, and half in equal shares from every language, so that rare ones are learned
     too. Of documents with a common id and language, one counts.
     """
 
@@ -159,9 +160,11 @@ def fit_languages(docs: DataFrame, rows: int = TRAINING_ROWS) -> ByteTagger:
         return [pa.array(out, pa.binary())]
 
     usable = docs.where("text is not null and text <> '' and lang is not null")
-    share = rows // max(usable.select("lang").distinct().count(), 2)
+    ids = usable.select("doc_id", "lang").distinct()
+    share = rows // 2 // max(usable.select("lang").distinct().count(), 1)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").distinct().withColumn("turn", turn).where(F.col("turn") <= share).drop("turn")
+    even = ids.withColumn("turn", turn).where(F.col("turn") <= share).drop("turn")
+    chosen = even.union(ids.orderBy(F.xxhash64("doc_id"), "doc_id", "lang").limit(rows // 2)).distinct()
     drawn = add_text_columns(usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]), "text", "strips binary", strips, keep=False)
     sample = drawn.groupBy("doc_id", "lang").agg(F.min("strips").alias("strips")).orderBy(F.xxhash64("doc_id"), "doc_id", "lang").collect()
     languages = sorted({r.lang for r in sample})
