@@ -1,20 +1,19 @@
 """Keeping loan features and their counts current while raw rows arrive as a stream.
 
-The raw rows are read with the file source and reduced by a streaming
-aggregation to the first row (lowest ``row_seq``) of every loan id; the
-aggregation state keeps each id's current first row, so a row that arrives
-late with a smaller ``row_seq`` replaces the one stored first. In update
-mode every micro-batch emits the ids whose first row changed, and
-``foreachBatch`` writes, as one atomic unit per batch id:
-
-- the new first rows (an upsert: readers keep, per id, the row with the
-  smallest ``row_seq``), and
-- count deltas: +1 under the new purpose and default label, -1 under the
-  ones they replace (read from the rows stored by earlier batches).
-
-Counts per purpose or per label are then the sums of the deltas, maintained
-batch by batch. A batch id that is already committed is skipped when Spark
-replays it after a restart, so a restart never counts a row twice.
+Each micro-batch is reduced to the first row (lowest ``row_seq``) of every loan id
+in it. ``foreachBatch`` then writes, as units named after the batch:
+
+- the rows that come before all stored rows of their loan (an upsert: readers keep,
+  per id, the row with the smallest ``row_seq``), each with the purpose and status
+  that it replaces, and
+- count changes made from these rows: +1 under the new purpose and default label,
+  -1 under the ones they replace.
+
+Counts per purpose or per label are then the sums of the changes, maintained batch
+by batch. The stored rows are all that the stream remembers of earlier batches. Each
+batch reads four of their columns, so a backlog is best taken in one batch. A unit
+that is already committed is skipped when Spark replays its batch after a restart, so
+a restart never counts a row twice.
 """
 
 from __future__ import annotations
@@ -22,60 +21,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.plans.features import RAW_FEATURE_INPUTS, derive_features
+from lendlake.functions import default_label
+from lendlake.operators.dedupe import first_row_per_key
+from lendlake.plans.features import RAW_FEATURE_INPUTS, derive_features, first_raw_rows
 from lendlake.sources.store import TableStore
 
-_KEYS = ("purpose", "is_default")
 
-
-def _labels(rows: DataFrame) -> DataFrame:
-    feats = derive_features(rows.select("loan_id", *RAW_FEATURE_INPUTS))
-    return feats.select("loan_id", "purpose", "is_default")
-
-
-def _stored_rows(store: TableStore, output: str) -> DataFrame | None:
-    paths = store._visible_paths(output) if store._exists(output) else []
-    if not paths:
-        return None
-    return store.spark.read.parquet(*paths).where(F.col("kind") == "row")
+def _count_changes(rows: DataFrame) -> DataFrame:
+    """purpose, is_default and change of the count, from newly stored first rows."""
+    new = rows.select("purpose", default_label("loan_status").alias("is_default"), F.lit(1).alias("change"))
+    gone = rows.where("replaced is not null").select("replaced.purpose", default_label("replaced.loan_status").alias("is_default"), F.lit(-1).alias("change"))
+    return new.unionByName(gone).groupBy("purpose", "is_default").agg(F.sum("change").alias("change"))
 
 
 def start_first_row_stream(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
-                           files_per_trigger: int = 1):
-    """Start the per-id first-row query; returns the running ``StreamingQuery``."""
-    store = TableStore(spark, output)
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    first = (
-        raw.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("loan_id"))
-        .agg(F.min(F.struct("row_seq", *RAW_FEATURE_INPUTS)).alias("first"))
-    )
-    row_cols = ["loan_id", "row_seq", *RAW_FEATURE_INPUTS]
+                           files_per_trigger: int | None = 1):
+    """Start the per-id first-row query; returns the running ``StreamingQuery``.
+
+    With ``files_per_trigger=None`` a batch takes all files that have arrived.
+    """
+    store, counts = TableStore(spark, output), f"{output}/counts"
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         unit = f"{batch_id:012d}"
-        if store.committed_attempt(f"{output}/unit={unit}"):
-            return
-        new_rows = batch.select("loan_id", "first.*")
-        plus = _labels(new_rows).select(*_KEYS, F.lit(1).alias("delta"))
-        deltas = plus
-        stored = _stored_rows(store, output)
-        if stored is not None:
-            previous = current_first_rows_of(stored).join(new_rows.select("loan_id"), "loan_id", "left_semi")
-            deltas = plus.unionByName(_labels(previous).select(*_KEYS, F.lit(-1).alias("delta")))
-        counted = deltas.groupBy(*_KEYS).agg(F.sum("delta").cast("bigint").alias("delta"))
-        out = new_rows.select(F.lit("row").alias("kind"), *row_cols, *[F.lit(None).cast(t).alias(f"k_{k}") for k, t
-                                                                        in (("purpose", "string"),
-                                                                            ("is_default", "int"))],
-                              F.lit(None).cast("bigint").alias("delta"))
-        counts = counted.select(F.lit("delta").alias("kind"),
-                                *[F.lit(None).cast(new_rows.schema[c].dataType).alias(c) for c in row_cols],
-                                F.col("purpose").alias("k_purpose"), F.col("is_default").alias("k_is_default"),
-                                "delta")
-        store.write_unit(output, unit, out.unionByName(counts))
+        stored = store.committed_units(output)
+        if unit not in stored:
+            first = first_raw_rows(batch)
+            if stored:
+                known = store.read_units(output, sorted(stored)).select("loan_id", "row_seq", "purpose", "loan_status")
+                known = known.groupBy("loan_id").agg(F.min(F.struct("row_seq", "purpose", "loan_status")).alias("replaced"))
+                first = first.join(known, "loan_id", "left").where("replaced is null or row_seq < replaced.row_seq")
+            else:
+                first = first.withColumn("replaced", F.lit(None).cast("struct<row_seq: bigint, purpose: string, loan_status: string>"))
+            store.write_unit(output, unit, first)
+        if not store.committed_attempt(f"{counts}/unit={unit}"):
+            store.write_unit(counts, unit, _count_changes(store.read_units(output, [unit])))
 
     return (
-        first.writeStream.outputMode("update")
+        reader.parquet(source).writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
         .trigger(availableNow=True)
@@ -83,17 +69,11 @@ def start_first_row_stream(spark: SparkSession, source: str, schema, output: str
     )
 
 
-def current_first_rows_of(rows: DataFrame) -> DataFrame:
-    cols = [c for c in rows.columns if c not in ("kind", "loan_id", "row_seq", "k_purpose", "k_is_default",
-                                                 "delta", "unit", "attempt")]
-    picked = rows.groupBy("loan_id").agg(F.min(F.struct("row_seq", *cols)).alias("r"))
-    return picked.select("loan_id", "r.*")
-
-
 def current_first_rows(spark: SparkSession, output: str) -> DataFrame:
     """Per id, the upserted row with the smallest ``row_seq``."""
-    stored = _stored_rows(TableStore(spark, output), output)
-    return current_first_rows_of(stored)
+    store = TableStore(spark, output)
+    rows = store.read_units(output, sorted(store.committed_units(output))).select("loan_id", "row_seq", *RAW_FEATURE_INPUTS)
+    return first_row_per_key(rows, "loan_id", "row_seq")
 
 
 def current_features(spark: SparkSession, output: str) -> DataFrame:
@@ -101,11 +81,10 @@ def current_features(spark: SparkSession, output: str) -> DataFrame:
 
 
 def maintained_counts(spark: SparkSession, output: str, key: str) -> DataFrame:
-    """Loans per ``key`` (purpose or is_default) from the maintained count deltas."""
-    store = TableStore(spark, output)
-    deltas = spark.read.parquet(*store._visible_paths(output)).where(F.col("kind") == "delta")
+    """Loans per ``key`` (purpose or is_default) from the maintained count changes."""
     return (
-        deltas.groupBy(F.col(f"k_{key}").alias(key))
-        .agg(F.sum("delta").cast("bigint").alias("n_loans"))
+        TableStore(spark, output).read("counts", f"{output}/counts")
+        .groupBy(key)
+        .agg(F.sum("change").cast("bigint").alias("n_loans"))
         .where(F.col("n_loans") != 0)
     )

@@ -143,6 +143,19 @@ def test_stream_counts_are_maintained_across_batches(spark, small_dir):
     assert labels == {r.is_default: r.n_loans for r in jobs.default_distribution(spark, small_dir).collect()}
 
 
+@pytest.mark.parametrize("streamed, batch", [("stream_default_distribution", "default_distribution")])
+def test_a_backlog_is_one_batch(spark, small_dir, tmp_path, streamed, batch):
+    """However many files wait, stored rows are read once; files that come later, with earlier rows, are another batch."""
+    raw, folder = spark.read.parquet(os.path.join(small_dir, "loan_records.parquet")), str(tmp_path)
+    cut = raw.approxQuantile("row_seq", [0.5], 0.0)[0]
+    units = f"{jobs._stream_dir(spark, folder, 'first_rows')}/rows"
+    for n, part in enumerate((raw.where(f"row_seq > {cut}"), raw.where(f"row_seq <= {cut}")), 1):
+        part.repartition(5).write.mode("append").parquet(f"{folder}/loan_records.parquet")
+        got = sorted(map(str, getattr(jobs, streamed)(spark, folder).collect()))
+        assert got == sorted(map(str, getattr(jobs, batch)(spark, folder).collect()))
+        assert len(TableStore(spark, folder).committed_units(units)) == n
+
+
 def test_parquet_and_catalog_round_trip(spark, small_dir):
     from lendlake.sources.connectors import read_source, replace_target
 
