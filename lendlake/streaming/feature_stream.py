@@ -72,8 +72,10 @@ def start_first_row_stream(spark: SparkSession, source: str, schema, output: str
 def current_first_rows(spark: SparkSession, output: str) -> DataFrame:
     """Per id, the upserted row with the smallest ``row_seq``."""
     store = TableStore(spark, output)
-    rows = store.read_units(output, sorted(store.committed_units(output))).select("loan_id", "row_seq", *RAW_FEATURE_INPUTS)
-    return first_row_per_key(rows, "loan_id", "row_seq")
+    units = sorted(store.committed_units(output))
+    rows = store.read_units(output, units).select("loan_id", "row_seq", *RAW_FEATURE_INPUTS)
+    # a unit has one row per loan
+    return rows if len(units) == 1 else first_row_per_key(rows, "loan_id", "row_seq")
 
 
 def current_features(spark: SparkSession, output: str) -> DataFrame:

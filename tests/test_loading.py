@@ -143,7 +143,7 @@ def test_stream_counts_are_maintained_across_batches(spark, small_dir):
     assert labels == {r.is_default: r.n_loans for r in jobs.default_distribution(spark, small_dir).collect()}
 
 
-@pytest.mark.parametrize("streamed, batch", [("stream_default_distribution", "default_distribution")])
+@pytest.mark.parametrize("streamed, batch", [("stream_default_distribution", "default_distribution"), ("stream_feature_refresh", "loan_features")])
 def test_a_backlog_is_one_batch(spark, small_dir, tmp_path, streamed, batch):
     """However many files wait, stored rows are read once; files that come later, with earlier rows, are another batch."""
     raw, folder = spark.read.parquet(os.path.join(small_dir, "loan_records.parquet")), str(tmp_path)
