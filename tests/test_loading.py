@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendlake import jobs
+from lendlake.plans.features import RAW_FEATURE_INPUTS
 from lendlake.sources import ingest as ing
 from lendlake.sources.csv_extracts import EXTRACT_COLUMNS, NA_TOKENS, parse_extracts, read_csv_files
 from lendlake.sources.store import TableStore
@@ -143,7 +144,7 @@ def test_stream_counts_are_maintained_across_batches(spark, small_dir):
     assert labels == {r.is_default: r.n_loans for r in jobs.default_distribution(spark, small_dir).collect()}
 
 
-@pytest.mark.parametrize("streamed, batch", [("stream_default_distribution", "default_distribution"), ("stream_feature_refresh", "loan_features")])
+@pytest.mark.parametrize("streamed, batch", [("stream_default_distribution", "default_distribution"), ("stream_feature_refresh", "loan_features"), ("stream_purpose_counts", "purpose_distribution")])
 def test_a_backlog_is_one_batch(spark, small_dir, tmp_path, streamed, batch):
     """However many files wait, stored rows are read once; files that come later, with earlier rows, are another batch."""
     raw, folder = spark.read.parquet(os.path.join(small_dir, "loan_records.parquet")), str(tmp_path)
@@ -156,6 +157,24 @@ def test_a_backlog_is_one_batch(spark, small_dir, tmp_path, streamed, batch):
         assert len(TableStore(spark, folder).committed_units(units)) == n
 
 
+def test_counts_go_on_after_a_stop_between_rows_and_counts(spark, tmp_path):
+    # loans made up for this test; the second batch moves loan 1 to another purpose
+    first, second = f"{tmp_path}/rows/unit=000000000000", f"{tmp_path}/rows/unit=000000000001"
+    schema = "row_seq bigint, id string, " + ", ".join(f"{c} string" for c in RAW_FEATURE_INPUTS)
+    row = lambda seq, id, purpose: (seq, id, *[purpose if c == "purpose" else None for c in RAW_FEATURE_INPUTS])
+    store = TableStore(spark, str(tmp_path))
+    for n, rows in enumerate(([row(5, "1", "car"), row(6, "2", "car")], [row(1, "1", "house")])):
+        data = spark.createDataFrame(rows, schema)
+        data.coalesce(1).write.parquet(f"{tmp_path}/land/{n}")
+        if n:
+            # the rows of the second batch are already stored, their counts are not
+            moved = data.withColumnRenamed("id", "loan_id").selectExpr("*", "struct(5L as row_seq, 'car' as purpose, cast(null as string) as loan_status) as replaced")
+            store.write_unit(f"{tmp_path}/rows", "000000000001", moved)
+        feature_stream.start_first_row_stream(spark, f"{tmp_path}/land/*/*.parquet", data.schema, f"{tmp_path}/rows", f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(os.listdir(first)) == len(os.listdir(second)) == 1
+    assert sorted(map(tuple, feature_stream.maintained_counts(spark, f"{tmp_path}/rows", "purpose").collect())) == [("car", 1), ("house", 1)]
+
+
 def test_parquet_and_catalog_round_trip(spark, small_dir):
     from lendlake.sources.connectors import read_source, replace_target
 
