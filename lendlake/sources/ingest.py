@@ -76,6 +76,8 @@ def load_extracts(
             files.where(F.col("file_name").isin(names))
             .select("file_name", "arrived_at", "content")
             .join(F.broadcast(members), "file_name")
+            # files that are stored together are parsed by different tasks
+            .repartition(min(len(names), spark.sparkContext.defaultParallelism))
         )
         records = parse_extracts(batch)
         seq = F.lit(int(row_seq_base)) + F.col("file_position").cast("long") * F.lit(RECORDS_PER_FILE) + F.col("rec_no")
