@@ -47,6 +47,7 @@ def test_certificate_can_be_recomputed(spark, folder, request):
 
 
 def test_whole_book_selection_is_valid_and_near_the_bound(spark, small_dir):
+    spark.catalog.clearCache()  # what other tests have left
     params = jobs.base_params(spark, small_dir)
     result = jobs.select_portfolio_whole_book(spark, small_dir)
     assert result.count() == jobs.eligible_candidates(spark, small_dir).count()
@@ -57,6 +58,25 @@ def test_whole_book_selection_is_valid_and_near_the_bound(spark, small_dir):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+@pytest.mark.parametrize("limit, ceiling, quota", [(5e6, 0.1, 0.015), (1e12, 0.1, 0.02), (1e12, 0.05, 0.3), (1e12, 1.0, 0.0), (0.0, 0.1, 0.0)])
+def test_best_prefix_without_ranking_the_whole_book(spark, small_dir, limit, ceiling, quota):
+    params = jobs.base_params(spark, small_dir).with_(capital_limit=limit, max_avg_pd=ceiling, min_msme_frac=quota)
+    terms = jobs.opt.model_terms(jobs.eligible_candidates(spark, small_dir), params).persist()
+    n = terms.where("eligible").count()
+    for mu, nu in ((0.5, 0.0), (0.0, 0.2)):
+        ranked = jobs.opt.ranked_prefixes(terms, params, mu, nu)
+        part = jobs.opt.contending_prefixes(terms, params, mu, nu, n, slice_rows=25).persist()
+        k, profit = jobs.opt.best_prefix(part, params)
+        assert (k, profit) == jobs.opt.best_prefix(ranked, params)
+        columns = ["loan_id", "rank", "cum_cap", "cum_risk", "cum_quota", "cum_profit"]
+        rows = lambda df: sorted(map(tuple, df.select(columns).collect()))
+        assert set(rows(part)) <= set(rows(ranked)) and part.count() < n / 2
+        around = f"rank between {k - 8} and {k + 8}"
+        assert rows(part.where(around)) == rows(ranked.where(around))
+        part.unpersist()
+    terms.unpersist()
+
+
 def test_every_scenario_is_funded_near_its_bound(spark, small_dir):
     swept = jobs.scenario_sweep_selection(spark, small_dir).collect()
     assert len(swept) == 10
