@@ -46,6 +46,13 @@ def test_certificate_can_be_recomputed(spark, folder, request):
     eligible.unpersist()
 
 
+def test_scenarios_share_their_samples(spark, small_dir, monkeypatch):
+    drawn, draw = [], jobs.cand.hash_sample
+    monkeypatch.setattr(jobs.cand, "hash_sample", lambda eligible, n: drawn.append(n) or draw(eligible, n))
+    assert jobs.selection_gap_certificate(spark, small_dir).count() == 10
+    assert sorted(drawn) == [5000, 15000]
+
+
 def test_whole_book_selection_is_valid_and_near_the_bound(spark, small_dir):
     spark.catalog.clearCache()  # what other tests have left
     params = jobs.base_params(spark, small_dir)
