@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import default_label
-from lendlake.operators.dedupe import first_row_per_key
-from lendlake.plans.features import RAW_FEATURE_INPUTS, derive_features, first_raw_rows
+from lendlake.operators.dedupe import drop_null_keys, first_row_per_key
+from lendlake.plans.features import RAW_FEATURE_INPUTS, derive_features, project_raw_loans
 from lendlake.sources.store import TableStore
 
 
@@ -49,7 +49,7 @@ def start_first_row_stream(spark: SparkSession, source: str, schema, output: str
         unit = f"{batch_id:012d}"
         stored = store.committed_units(output)
         if unit not in stored:
-            first = first_raw_rows(batch)
+            first = first_row_per_key(batch, "loan_id", "row_seq")
             if stored:
                 known = store.read_units(output, sorted(stored)).select("loan_id", "row_seq", "purpose", "loan_status")
                 known = known.groupBy("loan_id").agg(F.min(F.struct("row_seq", "purpose", "loan_status")).alias("replaced"))
@@ -60,8 +60,10 @@ def start_first_row_stream(spark: SparkSession, source: str, schema, output: str
         if not store.committed_attempt(f"{counts}/unit={unit}"):
             store.write_unit(counts, unit, _count_changes(store.read_units(output, [unit])))
 
+    # columns are chosen before upsert, which gets its batch with all columns of the stream read
+    rows = drop_null_keys(project_raw_loans(reader.parquet(source)), "loan_id")
     return (
-        reader.parquet(source).writeStream
+        rows.writeStream
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert)
         .trigger(availableNow=True)

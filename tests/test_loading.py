@@ -9,6 +9,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake import jobs
 from lendlake.plans.features import RAW_FEATURE_INPUTS
@@ -157,6 +158,16 @@ def test_a_backlog_is_one_batch(spark, small_dir, tmp_path, streamed, batch):
         assert len(TableStore(spark, folder).committed_units(units)) == n
 
 
+def test_first_row_stream_reads_only_the_columns_it_stores(spark, tmp_path):
+    # loans made up for this test; desc can't be read as the number that the schema says
+    columns = ["id", *RAW_FEATURE_INPUTS, "desc"]
+    rows = spark.range(3).select(F.col("id").alias("row_seq"), *[F.lit("x").alias(c) for c in columns])
+    rows.write.parquet(f"{tmp_path}/land")
+    schema = "row_seq bigint, " + ", ".join(f"{c} string" for c in columns[:-1]) + ", desc bigint"
+    feature_stream.start_first_row_stream(spark, f"{tmp_path}/land", schema, f"{tmp_path}/rows", f"{tmp_path}/checkpoint").awaitTermination()
+    assert list(map(tuple, feature_stream.maintained_counts(spark, f"{tmp_path}/rows", "purpose").collect())) == [("x", 1)]
+
+
 def test_counts_go_on_after_a_stop_between_rows_and_counts(spark, tmp_path):
     # loans made up for this test; the second batch moves loan 1 to another purpose
     first, second = f"{tmp_path}/rows/unit=000000000000", f"{tmp_path}/rows/unit=000000000001"
