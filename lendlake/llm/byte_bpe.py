@@ -1,14 +1,15 @@
-"""Byte-level BPE: encoding with a lazily built transducer, streaming decoding.
-
-The merge ranks are compiled, on demand, into a deterministic transducer that
-reads one byte at a time. A state is the last token already written and the
-bytes whose tokens later bytes may still change; a token is written as soon as
-every way to go on agrees on it, which takes at most the length of the longest
-token. States and transitions are made when first needed and kept.
-
-It rests on a property of merge tables: in the encoding of every prefix of a
-string, the last token is the only one that ends there and stays unmerged next
-to the last token of the shorter prefix that it follows.
+"""Byte-level BPE: distinct words are merged together, decoding is streamed.
+
+The pieces of many texts are gathered, and each distinct one is encoded once.
+Short ones are encoded many at a time: those of one length form the rows of an
+array, and each pass merges one pair in every row.
+
+A long piece is encoded on its own, in time that grows with its length. A row of
+tokens is the encoding of its bytes exactly if no two neighbours would have
+merged differently side by side. So the piece is cut into the longest tokens
+that fit; where a token can't stand next to the one before it, shorter ones are
+tried, and if none is left, the token before it gives way. A place that proved
+to be no border is not tried again.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import base64
 import codecs
 import hashlib
 import os
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,15 @@ from lendlake.llm.text_columns import add_text_columns
 
 #: How texts are cut before merging, as published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Transducer states, and encoded pieces, that a worker keeps before it starts afresh.
+#: Verdicts on neighbouring tokens that a worker keeps before it starts afresh.
 STATE_LIMIT = 60_000
-PIECE_LIMIT = 150_000
+#: Pieces of text that a worker gathers before it encodes them.
+PIECE_LIMIT = 1_500_000
+#: Bytes of the longest pieces that are merged together.
+SHORT_PIECE = 32
 DECODE_CHUNK = 1 << 16
 #: A rank above all others: no such merge.
-NEVER = 1 << 60
+NEVER = (1 << 31) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,48 +46,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-#: A part of a token at one of its edges: its bytes, the rank of the merge that makes it, that of the merge that takes it up.
-Edge = tuple[bytes, int, int]
-
-
-class MergeTransducer:
+class MergeEncoder:
     """Encodes pieces of text, given as bytes, by the ranks of a byte-level vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {t[:k] for t in ranks for k in range(len(t))}
-        self.right_edges: dict[bytes, tuple[Edge, ...]] = {}
-        self.left_edges: dict[bytes, tuple[Edge, ...]] = {}
-        self.reset()
-
-    def reset(self) -> None:
-        self.numbers: dict[tuple[tuple[Edge, ...], bytes], int] = {}
-        self.states: list[tuple[tuple[Edge, ...], bytes, tuple[int, ...], tuple[int, ...]]] = []
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.rests: dict[int, tuple[int, ...]] = {}
-        self._state((), b"", (0,), (0,))
-
-    def _state(self, before: tuple[Edge, ...], pending: bytes, back: tuple[int, ...], live: tuple[int, ...]) -> int:
-        """The number of a state.
-
-        before: edges of the last written token that could still merge with
-        what follows; back[i]: where the token that ends at pending byte i
-        starts; live: where tokens may start that later bytes complete.
-        """
-        if before:
-            before = () if live[0] else tuple([e for e in before if self._meets(e, pending)])
-        number = self.numbers.get((before, pending))
-        if number is None:
-            number = self.numbers[before, pending] = len(self.states)
-            self.states.append((before, pending, back, live))
-        return number
-
-    def _meets(self, edge: Edge, pending: bytes) -> bool:
-        """Whether a merge could join the edge with the start of the pending bytes, now or when they have grown."""
-        part, _, taken = edge
-        if part + pending in self.prefixes:
-            return True
-        return any(self.ranks.get(part + pending[:k], NEVER) < taken for k in range(1, len(pending) + 1))
+        self.tokens = token_table(ranks)
+        #: the rank of each token, and -1 for other bytes that tokens start with
+        self.starts = dict.fromkeys((t[:k] for t in ranks for k in range(1, len(t))), -1) | ranks
+        self.halves: dict[bytes, tuple[bytes, bytes]] = {}
+        self.apart: dict[int, bool] = {}
+        splits = ((t[:k], t[k:], rank) for t, rank in ranks.items() for k in range(1, len(t)))
+        pairs = np.array([(ranks[a] << 32 | ranks[b], rank) for a, b, rank in splits if a in ranks and b in ranks] + [(NEVER << 32, NEVER)], np.int64)
+        pairs = pairs[pairs[:, 0].argsort()]
+        self.pairs, self.pair_ranks = pairs[:, 0].copy(), pairs[:, 1].astype(np.int32)
+        self.byte_ids = np.array([ranks[bytes((i,))] for i in range(256)], np.int32)
 
     def merged(self, text: bytes, below: int = NEVER) -> list[bytes]:
         """The encoding by definition: merge the neighbours of lowest rank, while that is under ``below``."""
@@ -95,108 +73,153 @@ class MergeTransducer:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
         return parts
 
-    def _edges(self, token: bytes, side: int) -> tuple[Edge, ...]:
-        """The parts that stand at one edge (0 left, -1 right) of a token while it grows from single bytes."""
-        known = self.right_edges if side else self.left_edges
-        chain = known.get(token)
-        if chain is None:
-            parts, part, taken = [], token, NEVER
-            while len(part) > 1:
-                parts.append((part, self.ranks[part], taken))
-                taken = self.ranks[part]
-                part = self.merged(part, taken)[side]
-            chain = known[token] = (*parts, (part, -1, taken))
-        return chain
-
-    def _stays(self, before: tuple[Edge, ...], token: bytes) -> bool:
-        """Whether a token stays as it is next to the token with the right edges ``before``.
-
-        Merges happen in the order of their ranks, so it stays unless two parts
-        that stand at the border at the same time could merge before either is
-        taken up by its own token (at equal rank, the merge further left comes
-        first).
-        """
-        ranks = self.ranks
-        for a, a_made, a_taken in before:
-            for b, b_made, b_taken in self._edges(token, 0):
-                if a_made <= b_taken and b_made < a_taken:
-                    rank = ranks.get(a + b, NEVER)
-                    if rank < a_taken and rank <= b_taken and rank < NEVER:
-                        return False
-        return True
-
-    def _step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        before, pending, back, live = self.states[number]
-        pending += bytes((byte,))
-        for start in live:
-            token = pending[start:]
-            if token in self.ranks and self._stays(self._edges(pending[back[start] : start], -1) if start else before, token):
-                break
-        back = (*back, start)
-        live = (*[i for i in live if pending[i:] in self.prefixes], len(pending))
-        # tokens before the last place that the paths to all live places share are settled
-        ends = set(live)
-        while len(ends) > 1:
-            latest = max(ends)
-            ends.remove(latest)
-            ends.add(back[latest])
-        done = ends.pop()
-        if not done:
-            found = self._state(before, pending, back, live), ()
-        else:
-            written = self._tokens(pending, back, done)
-            found = self._state(
-                self._edges(pending[back[done] : done], -1),
-                pending[done:],
-                (0, *[x - done for x in back[done + 1 :]]),
-                tuple([i - done for i in live]),
-            ), written
-        self.steps[number << 8 | byte] = found
+    def _halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The first and last part of a token just before its own merge."""
+        found = self.halves.get(token)
+        if found is None:
+            parts = self.merged(token, self.ranks[token])
+            found = self.halves[token] = parts[0], parts[-1]
         return found
 
-    def _tokens(self, pending: bytes, back: tuple[int, ...], end: int) -> tuple[int, ...]:
-        tokens = []
-        while end:
-            tokens.append(self.ranks[pending[back[end] : end]])
-            end = back[end]
-        return tuple(tokens[::-1])
-
-    def encode(self, piece: bytes) -> tuple[int, ...]:
-        if len(self.states) > STATE_LIMIT:
-            self.reset()
-        state, out, steps = 0, [], self.steps
-        for byte in piece:
-            step = steps.get(state << 8 | byte)
-            state, written = step if step is not None else self._step(state, byte)
-            if written:
-                out += written
-        rest = self.rests.get(state)
-        if rest is None:
-            _, pending, back, _ = self.states[state]
-            rest = self.rests[state] = self._tokens(pending, back, len(pending))
-        return (*out, *rest)
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether two tokens stay as they are side by side.
+
+        Takes back their merges, the latest first. At each step, the two parts
+        at the border must not merge before the merge just taken back (at equal
+        rank, the merge further left comes first).
+        """
+        ranks, before = self.ranks, NEVER
+        while ranks.get(left + right, NEVER) >= before:
+            left_made = ranks[left] if len(left) > 1 else -1
+            right_made = ranks[right] if len(right) > 1 else -1
+            if left_made > right_made:
+                before, left = left_made, self._halves(left)[1]
+            elif right_made >= 0:
+                before, right = right_made + 1, self._halves(right)[0]
+            else:
+                return True
+        return False
+
+    def _fits(self, left: int, right: int) -> bool:
+        if len(self.apart) >= STATE_LIMIT:
+            self.apart.clear()
+        fits = self.apart[left << 32 | right] = self._stay_apart(self.tokens[left], self.tokens[right])
+        return fits
+
+    def _shorter(self, token: int) -> int:
+        """The next shorter token that a token starts with; -1 if there is none."""
+        part = self.tokens[token][:-1]
+        while part and part not in self.ranks:
+            part = part[:-1]
+        return self.ranks[part] if part else -1
+
+    def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of the merges of tokens with their neighbours."""
+        wanted = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], NEVER)
+
+    def _encode_alike(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the rows of ``ids``, one piece each, given as the tokens of its bytes; yield row numbers and their final ids."""
+        # the rank of each token's merge with the next one; the last has none
+        ranks = np.full(ids.shape, NEVER, np.int32)
+        ranks[:, :-1] = self._merge_ranks(ids[:, :-1], ids[:, 1:])
+        places = np.arange(len(ids))
+        while len(ids):
+            first = ranks.argmin(1)
+            rank = ranks[np.arange(len(ids)), first]
+            done = rank == NEVER
+            yield places[done], ids[done]
+            ids, ranks, places, first, rank = [x[~done] for x in (ids, ranks, places, first, rank)]
+            rows = np.arange(len(ids))
+            ids[rows, first] = rank
+            stays = np.ones(ids.shape, bool)
+            stays[rows, first + 1] = False
+            ids, ranks = [x[stays].reshape(len(rows), stays.shape[1] - 1) for x in (ids, ranks)]
+            for at in (first - 1, first):
+                inside = (at >= 0) & (at < ids.shape[1] - 1)
+                row, at = rows[inside], at[inside]
+                ranks[row, at] = self._merge_ranks(ids[row, at], ids[row, at + 1])
+            ranks[:, -1:] = NEVER
+
+    def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        """The ids of each piece."""
+        _, offsets, data = pieces.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[pieces.offset :][: len(pieces) + 1]
+        data = np.frombuffer(data or b"", np.uint8)
+        sizes, found = np.diff(offsets), []
+        for size in np.unique(sizes[sizes <= SHORT_PIECE]).tolist():
+            alike = np.flatnonzero(sizes == size)
+            raw = data[offsets[alike][:, None] + np.arange(size)]
+            found += [(alike[rows], ids) for rows, ids in self._encode_alike(self.byte_ids[raw])]
+        for row in np.flatnonzero(sizes > SHORT_PIECE):
+            found.append((np.array([row]), np.array([self.encode(data[offsets[row] : offsets[row + 1]].tobytes())], np.int32)))
+        starts = np.zeros(len(pieces) + 1, np.int32)
+        for rows, ids in found:
+            starts[rows + 1] = ids.shape[1]
+        starts = np.cumsum(starts, dtype=np.int32)
+        flat = np.empty(starts[-1], np.int32)
+        for rows, ids in found:
+            flat[starts[rows][:, None] + np.arange(ids.shape[1])] = ids
+        return pa.ListArray.from_arrays(pa.array(starts), pa.array(flat))
+
+    def encode(self, piece: bytes) -> list[int]:
+        starts, tokens, apart = self.starts, self.tokens, self.apart
+        out, at, size, no_border = [], 0, len(piece), set()
+        while at < size:
+            token = -1
+            for end in range(at + 1, size + 1):
+                found = starts.get(piece[at:end])
+                if found is None:
+                    break
+                if found >= 0:
+                    token = found
+            while True:
+                if token < 0:  # nothing fits here: the token before gives way
+                    no_border.add(at)
+                    at -= len(tokens[out[-1]])
+                    token = self._shorter(out.pop())
+                    continue
+                end = at + len(tokens[token])
+                if end not in no_border:
+                    fits = apart.get(out[-1] << 32 | token) if out else True
+                    if fits or fits is None and self._fits(out[-1], token):
+                        break
+                token = self._shorter(token)
+            out.append(token)
+            at = end
+        return out
 
 
 class TextEncoder:
-    """Splits texts and encodes the pieces; pieces met before are looked up."""
+    """Splits texts and encodes the pieces, equal ones once."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer = MergeTransducer(ranks)
+        self.merges = MergeEncoder(ranks)
         self.pieces = regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        known, out = self.known, []
-        for piece in self.pieces(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.transducer.encode(piece.encode("utf-8", "replace"))
-                if len(piece) <= 64:
-                    if len(known) >= PIECE_LIMIT:
-                        known.clear()
-                    known[piece] = ids
-            out += ids
-        return np.array(out, np.int32)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Yield the ids of each text."""
+        block, size = [], 0
+        for text in texts:
+            block.append(pa.array(self.pieces(text.encode("utf-8", "replace").decode()), pa.string()))
+            size += len(block[-1])
+            if size >= PIECE_LIMIT:
+                yield from self._encode_block(block)
+                block, size = [], 0
+        if block:
+            yield from self._encode_block(block)
+
+    def _encode_block(self, block: list[pa.StringArray]) -> Iterator[np.ndarray]:
+        distinct = pa.concat_arrays(block).dictionary_encode()
+        ids = self.merges.encode_pieces(distinct.dictionary).take(distinct.indices)
+        ends = ids.offsets.to_numpy()[np.cumsum([0, *map(len, block)])]
+        flat = ids.values.to_numpy()
+        for start, end in zip(ends, ends[1:]):
+            yield flat[start:end]
 
 
 def token_table(ranks: dict[bytes, int]) -> list[bytes]:
@@ -239,8 +262,7 @@ def encode_column(df: DataFrame, column: str, ranks: dict[bytes, int], into: str
     """
 
     def compute(texts: pa.Array) -> list:
-        encoder = _encoder(ranks, pattern)
-        rows = [encoder.encode(t.as_py() or "") for t in texts]
+        rows = list(_encoder(ranks, pattern).encode_all(t.as_py() or "" for t in texts))
         offsets = np.zeros(len(rows) + 1, np.int32)
         np.cumsum([len(r) for r in rows], out=offsets[1:])
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))]
@@ -268,11 +290,10 @@ def token_columns(df: DataFrame, ranks: dict[bytes, int], column: str = "text")
     def compute(texts: pa.Array) -> list:
         encoder, tokens = _encoder(ranks, SPLIT_PATTERN), token_table(ranks)
         offsets, rows, same = [0], [np.zeros(0, np.int32)], []
-        for text in texts:
-            text = text.as_py() or ""
-            rows.append(encoder.encode(text))
-            offsets.append(offsets[-1] + len(rows[-1]))
-            same.append("".join(decode_stream(rows[-1], tokens)) == text)
+        for text, ids in zip(texts, encoder.encode_all(t.as_py() or "" for t in texts)):
+            rows.append(ids)
+            offsets.append(offsets[-1] + len(ids))
+            same.append("".join(decode_stream(ids, tokens)) == (text.as_py() or ""))
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(rows))), pa.array(np.diff(offsets).astype(np.int32)), pa.array(same, pa.bool_())]
 
     return add_text_columns(df, column, "ids array<int>, n_tokens int, round_trip boolean", compute)
@@ -288,8 +309,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         encoder, tokens = _encoder(ranks, SPLIT_PATTERN), token_table(ranks)
         decimals = [str(i).encode() for i in range(len(tokens))]
         counts, ids_digests, text_digests = [], [], []
-        for text in texts:
-            ids = encoder.encode(text.as_py() or "")
+        for ids in encoder.encode_all(t.as_py() or "" for t in texts):
             decoded = hashlib.sha256()
             for part in decode_stream(ids, tokens):
                 decoded.update(part.encode("utf-8"))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -43,6 +44,21 @@ def test_transducer_states_start_afresh(monkeypatch, texts, ranks):
     assert all(encoder.encode(t or "").tolist() == library.encode_ordinary(t or "") for _, t in texts)
 
 
+def test_new_words_take_little_work(ranks):
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(3)
+    # words made up for this test, so that none is known from before
+    text = " ".join("".join(draw.choice("aeinorst") for _ in range(10)) for _ in range(5000))
+    encoder, calls = byte_bpe.TextEncoder(ranks), Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        ids = encoder.encode(text)
+    finally:
+        sys.setprofile(None)
+    assert ids.tolist() == library.encode_ordinary(text)
+    assert calls["call"] + calls["c_call"] < 5 * len(text)
+
+
 @pytest.mark.parametrize("group_runs", [4096, 2])
 def test_repeated_strings_go(monkeypatch, docs, texts, group_runs):
     monkeypatch.setattr(repeated_passages, "GROUP_RUNS", group_runs)
